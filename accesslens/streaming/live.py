@@ -230,7 +230,10 @@ def live_missing_size_by_status(
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select("status", "count")
         if path_exists(spark, output):
-            old = spark.read.parquet(output).join(fresh, ["status"], "left_anti")
+            old = spark.read.parquet(output).alias("old")
+            # null status is a group of its own, so match it null-safely
+            same = F.col("old.status").eqNullSafe(F.col("new.status"))
+            old = old.join(fresh.alias("new"), same, "left_anti")
             fresh = old.unionByName(fresh)
         _replace_table(fresh, output)
 
