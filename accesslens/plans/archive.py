@@ -23,7 +23,8 @@ def archive_logs(requests: DataFrame, path: str, start: dt.date, end: dt.date) -
     )
     (
         days.select(*[f.name for f in REQUESTS_SCHEMA.fields])
-        .sortWithinPartitions("tenant", "site", "log_date")
+        # one task per site-day where it fits; adaptive execution splits hot days
+        .hint("rebalance", "tenant", "site", "log_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")

@@ -53,11 +53,19 @@ REQUEST_COLUMNS = [f.name for f in REQUESTS_SCHEMA.fields]
 LOADED_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
+        T.StructField("loaded_by", T.StringType()),
         T.StructField("tenant", T.StringType()),
         T.StructField("site", T.StringType()),
     ]
 )
 
+# Who loaded a file: a whole-file batch load, or the id of one stream.
+BATCH_LOAD = "batch"
+
+STREAM_BATCHES_SCHEMA = T.StructType(
+    [T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType())]
+)
+
 REPORTS_SCHEMA = T.StructType(
     [
         T.StructField("data_version", T.StringType()),
@@ -100,6 +108,7 @@ class LogStore:
         self.requests_path = f"{self.root}/requests"
         self.loaded_path = f"{self.root}/loaded_files"
         self.reports_path = f"{self.root}/reports"
+        self.stream_batches_path = f"{self.root}/stream_batches"
         tag = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
         self._tables = {
             "requests": (f"accesslens_requests_{tag}", REQUESTS_SCHEMA, ["tenant", "site", "log_date"]),
@@ -118,38 +127,80 @@ class LogStore:
         return read_or_empty(self.spark, self.reports_path, REPORTS_SCHEMA)
 
     # -- loading ---------------------------------------------------------
-    def ingest(self, lines: DataFrame, site_files: DataFrame) -> DataFrame:
-        """Load registered files not loaded yet; return the unregistered files.
+    def _append_requests(self, parsed: DataFrame) -> None:
+        """Append parsed requests, partitioned by tenant, site and log_date.
 
-        Lines are joined to the registrations still to load (an anti join
-        against ``loaded_files``), parsed once, and appended to ``requests``
-        partitioned by tenant, site and log_date; a file loaded later for the
-        same site and day lands beside the earlier ones.  Files that have
-        lines but no registration are listed (source_file, n_lines) instead.
+        The rebalance hint lets adaptive execution split a hot site-day over
+        several tasks and merge small ones, so neither a skewed site nor many
+        small sites produce huge or tiny files.
         """
-        members = site_membership(site_files)
-        todo = members.join(self.loaded_files(), ["tenant", "site", "source_file"], "left_anti")
-        # The to-do list is read from the manifest this job appends to, so
-        # it is materialised (one row per file) before anything is written.
-        todo = todo.checkpoint(eager=True)
-        parsed = with_log_date(parse_access_log(lines.join(todo, "source_file")))
         (
             parsed.select(*REQUEST_COLUMNS)
-            .sortWithinPartitions("tenant", "site", "log_date")
+            .hint("rebalance", "tenant", "site", "log_date")
             .write.mode("append")
             .partitionBy("tenant", "site", "log_date")
             .parquet(self.requests_path)
         )
-        per_file = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"))
+
+    def _record_loaded(self, files: DataFrame, loaded_by: str) -> None:
         (
-            todo.join(per_file.select("source_file"), "source_file", "left_semi")
-            .select(*[f.name for f in LOADED_SCHEMA.fields])
+            files.select("source_file", F.lit(loaded_by).alias("loaded_by"), "tenant", "site")
             .write.mode("append")
             .partitionBy("tenant", "site")
             .parquet(self.loaded_path)
         )
+
+    def ingest(self, lines: DataFrame, site_files: DataFrame) -> DataFrame:
+        """Load registered files not loaded yet; return the unregistered files.
+
+        Files are immutable and loaded whole.  Lines are joined to the
+        registrations still to load (an anti join against ``loaded_files``),
+        parsed once, and appended to ``requests`` partitioned by tenant, site
+        and log_date; a file loaded later for the same site and day lands
+        beside the earlier ones.  Files that have lines but no registration
+        are listed (source_file, n_lines) instead.
+        """
+        members = site_membership(site_files)
+        todo = members.join(self.loaded_files(), ["tenant", "site", "source_file"], "left_anti")
+        # The to-do list is read from the manifest this job appends to, so
+        # it is materialised (one row per file) before anything is written.
+        todo = todo.checkpoint(eager=True)
+        self._append_requests(with_log_date(parse_access_log(lines.join(todo, "source_file"))))
+        per_file = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"))
+        self._record_loaded(todo.join(per_file.select("source_file"), "source_file", "left_semi"), BATCH_LOAD)
         return per_file.join(members.select("source_file"), "source_file", "left_anti")
 
+    def stream_batch_done(self, stream_id: str, batch_id: int) -> bool:
+        """True when micro-batch ``batch_id`` of stream ``stream_id`` was loaded already."""
+        done = read_or_empty(self.spark, self.stream_batches_path, STREAM_BATCHES_SCHEMA)
+        return bool(done.where((F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id)).limit(1).count())
+
+    def ingest_stream_batch(self, batch: DataFrame, site_files: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Load one micro-batch of arriving lines; a replayed micro-batch adds nothing.
+
+        A file's lines may arrive over several micro-batches, so a stream
+        loads every registered line of each new micro-batch and records the
+        micro-batch id (Spark replays a failed micro-batch with the same id
+        and the same input).  Files that another load (a whole-file batch
+        load or another stream) already loaded are skipped.
+        """
+        if self.stream_batch_done(stream_id, batch_id):
+            return
+        members = site_membership(site_files)
+        others = self.loaded_files().where(F.col("loaded_by") != stream_id)
+        todo = members.join(others, ["tenant", "site", "source_file"], "left_anti")
+        tagged = batch.join(todo, "source_file").checkpoint(eager=True)
+        self._append_requests(with_log_date(parse_access_log(tagged)))
+        mine = self.loaded_files().where(F.col("loaded_by") == stream_id)
+        new_files = (
+            tagged.select("tenant", "site", "source_file").distinct()
+            .join(mine, ["tenant", "site", "source_file"], "left_anti")
+        )
+        self._record_loaded(new_files, stream_id)
+        self.spark.createDataFrame([(stream_id, batch_id)], STREAM_BATCHES_SCHEMA).write.mode("append").parquet(
+            self.stream_batches_path
+        )
+
     # -- reports ---------------------------------------------------------
     def save_reports(self, reports: DataFrame) -> None:
         """Replace the saved report of every site present in ``reports``; others stay."""

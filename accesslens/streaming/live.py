@@ -21,6 +21,8 @@ Sinks:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -246,16 +248,19 @@ def stream_ingest_site_logs(
     lines: DataFrame, site_files: DataFrame, store: LogStore, checkpoint: str,
     on_batch=None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Load each micro-batch's registered files into the store's partitioned request table.
+    """Load each micro-batch's registered lines into the store's partitioned request table.
 
-    Files already loaded are skipped, so a replayed micro-batch adds nothing.
-    ``on_batch(batch_requests)`` may refresh summaries from the rows just
-    loaded (see :func:`daily_traffic_updater` and :func:`issue_summary_updater`).
+    The stream is identified by its checkpoint; each micro-batch is loaded
+    once (a replay after a failure adds nothing) and files loaded by other
+    loads are skipped.  ``on_batch(batch_requests)`` may refresh summaries
+    from the rows just loaded (see :func:`daily_traffic_updater` and
+    :func:`issue_summary_updater`).
     """
+    stream_id = hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
-        store.ingest(batch, site_files)
+        store.ingest_stream_batch(batch, site_files, stream_id, batch_id)
         if on_batch is not None:
             touched = with_log_date(parse_access_log(batch.join(site_membership(site_files), "source_file")))
             on_batch(touched)
