@@ -17,7 +17,9 @@ fields are ``''`` and failed numbers are null.
 Everything here is a built-in Spark expression, so parsing stays inside
 whole-stage code generation.  The clean grammar runs the line regex once:
 one ``regexp_replace`` rewrites a matching line into its fields joined by a
-separator, and ``split`` cuts them apart.
+separator, and ``split`` cuts them apart.  The resulting array is kept as
+an intermediate column, so the regex runs once per line however many
+fields are used.
 """
 
 from __future__ import annotations
@@ -52,42 +54,68 @@ _N_GROUPS = 7
 REQUEST_TARGET_RE = r"(?s)^\s*\S+\s*(.*?)(?:\s+HTTP/\S*)?\s*$"
 
 
-def _clean_groups(line: Column) -> list[Column]:
-    """The seven clean-grammar groups of ``line``; null when it does not match."""
+def clean_groups(line: Column) -> Column:
+    """The line rewritten as [mark, 7 groups] when it fits the clean grammar.
+
+    A line that does not fit comes back as a one-element array (the line
+    itself) or null; :func:`groups_ok` tells the two apart.  Use it as its
+    own column and derive fields from that column (see
+    :func:`clean_fields_from`), so the line regex runs once per line.
+    """
     template = _MARK + _SEP + _SEP.join(f"${i}" for i in range(1, _N_GROUPS + 1))
-    rewritten = F.regexp_replace(line, CLEAN_LINE_RE, template)
-    parts = F.split(rewritten, _SEP)
-    matched = rewritten.startswith(_MARK)
-    has_sep = line.contains(_SEP)
-    groups = []
-    for i in range(1, _N_GROUPS + 1):
-        fast = F.when(matched, parts.getItem(i))
-        slow = F.when(line.rlike(CLEAN_LINE_RE), F.regexp_extract(line, CLEAN_LINE_RE, i))
-        groups.append(F.when(has_sep, slow).otherwise(fast))
-    return groups
+    fast = F.split(F.regexp_replace(line, CLEAN_LINE_RE, template), _SEP)
+    slow = F.when(
+        line.rlike(CLEAN_LINE_RE),
+        F.array(F.lit(_MARK), *[F.regexp_extract(line, CLEAN_LINE_RE, i) for i in range(1, _N_GROUPS + 1)]),
+    )
+    return F.when(line.contains(_SEP), slow).otherwise(fast)
+
+
+def groups_ok(groups: Column) -> Column:
+    """True when a :func:`clean_groups` array holds a parsed line."""
+    matched = (F.size(groups) == _N_GROUPS + 1) & (groups.getItem(0) == _MARK)
+    return F.coalesce(matched, F.lit(False))
+
+
+def request_target_text(request: Column) -> Column:
+    """Target of a request string ('' when nothing is left): method and protocol dropped, trimmed."""
+    return F.regexp_extract(request, REQUEST_TARGET_RE, 1)
 
 
 def request_target(request: Column) -> Column:
     """Path of a request string: method and protocol dropped, trimmed, null if empty."""
-    target = F.regexp_extract(request, REQUEST_TARGET_RE, 1)
+    target = request_target_text(request)
     return F.when(target != "", target)
 
 
-def clean_fields(line: Column) -> dict[str, Column]:
-    """Clean-grammar request fields of ``line`` as named column expressions."""
-    host, _ident, _user, ts, request, status, size = _clean_groups(line)
-    ok = host.isNotNull()
+def clean_fields_from(groups: Column, target: Column | None = None) -> dict[str, Column]:
+    """Clean-grammar request fields from a :func:`clean_groups` array column.
+
+    ``target``, when given, is a column already holding
+    :func:`request_target_text` of the request group, so that the path
+    regex also runs once.
+    """
+    ok = groups_ok(groups)
+    host, _ident, _user, ts, request, status, size = [
+        F.when(ok, groups.getItem(i)) for i in range(1, _N_GROUPS + 1)
+    ]
+    path = request_target(request) if target is None else F.when(target != "", target)
     return {
         "host": host,
         "timestamp": ts,
-        "path": request_target(request),
+        "path": path,
         "status": status.cast("int"),
         "content_size": F.when((size != "") & (size != "-"), size.try_cast("bigint")),
         "event_time": F.try_to_timestamp(ts, F.lit(CLF_TIME_FORMAT)),
-        "parse_ok": F.coalesce(ok, F.lit(False)),
+        "parse_ok": ok,
     }
 
 
+def clean_fields(line: Column) -> dict[str, Column]:
+    """Clean-grammar request fields of ``line`` as named column expressions (one expression each)."""
+    return clean_fields_from(clean_groups(line))
+
+
 def parse_ok_only(line: Column) -> Column:
     """True when ``line`` fits the clean grammar (one regex test, no field work)."""
     return line.rlike(CLEAN_LINE_RE)

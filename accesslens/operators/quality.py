@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions import parsing
+from accesslens.operators.requests import parse_access_log
 
 FIELDS = ["host", "timestamp", "path", "status", "content_size"]
 
@@ -31,10 +32,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 
 def parse_quality(lines: DataFrame) -> DataFrame:
     """Per source_file: lines, parsed, blank, parsed with impossible time, and repeats."""
-    parsed = lines.select(
-        "source_file",
-        "line",
-        *[e.alias(n) for n, e in parsing.clean_fields(F.col("line")).items() if n in ("parse_ok", "event_time")],
+    parsed = parse_access_log(lines.select("source_file", "line")).select(
+        "source_file", "line", "parse_ok", "event_time"
     )
     base = parsed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -65,7 +64,8 @@ def compat_clean_differences(lines: DataFrame) -> DataFrame:
     white-space character, and sizes compare as bigint; nulls equal nulls.
     """
     line = F.col("line")
-    clean = parsing.clean_fields(line)
+    parsed = parse_access_log(lines.select("line"))
+    clean = {f: F.col(f) for f in FIELDS}
     compat = parsing.compat_fields(line)
 
     def blank_to_null(c):
@@ -78,7 +78,7 @@ def compat_clean_differences(lines: DataFrame) -> DataFrame:
         "status": compat["status"],
         "content_size": compat["content_size"].cast("bigint"),
     }
-    counts = lines.agg(
+    counts = parsed.agg(
         F.count(F.lit(1)).alias("n_lines"),
         *[F.count(F.when(~old[f].eqNullSafe(clean[f]), 1)).alias(f) for f in FIELDS],
     )

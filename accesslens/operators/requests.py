@@ -13,6 +13,8 @@ from accesslens.functions import parsing
 
 REQUEST_FIELDS = ["host", "timestamp", "path", "status", "content_size", "event_time", "parse_ok"]
 COMPAT_FIELDS = ["host", "timestamp", "path", "status", "content_size"]
+_GROUPS = "_clf_groups"
+_TARGET = "_clf_target"
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line", mode: str = "clean") -> DataFrame:
@@ -25,14 +27,29 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", mode: str = "clea
     strings are '' and failed numbers null.
     """
     line = F.col(line_col)
-    if mode == "clean":
-        fields = parsing.clean_fields(line)
-    elif mode == "compat":
+    if mode == "compat":
         fields = parsing.compat_fields(line)
-    else:
+        keep = [c for c in lines.columns if c not in fields]
+        return lines.select(*keep, *[expr.alias(name) for name, expr in fields.items()])
+    if mode != "clean":
         raise ValueError(f"mode must be 'clean' or 'compat', not {mode!r}")
+    # Each regex result is its own column, so every regex runs once per line
+    # however many fields use it (Catalyst does not inline an expensive
+    # expression into several places when collapsing projections).
+    staged = lines.withColumn(_GROUPS, parsing.clean_groups(line))
+    groups = F.col(_GROUPS)
+    staged = staged.withColumn(
+        _TARGET, F.when(parsing.groups_ok(groups), parsing.request_target_text(groups.getItem(5)))
+    )
+    fields = parsing.clean_fields_from(groups, F.col(_TARGET))
     keep = [c for c in lines.columns if c not in fields]
-    return lines.select(*keep, *[expr.alias(name) for name, expr in fields.items()])
+    # The fields come out of a generator that yields exactly one row per
+    # line.  Catalyst pushes a filter below a projection by copying the
+    # projected expressions into it, which would run the regexes once for
+    # the filter and again for the output; it keeps filters on generated
+    # columns above the generator, so they run once.
+    parsed = F.struct(*[expr.alias(name) for name, expr in fields.items()])
+    return staged.select(*keep, F.inline(F.array(parsed)))
 
 
 def fill_missing(requests: DataFrame, value: int = 0) -> DataFrame:

@@ -14,6 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Raw inputs whose rows are parsed with regular expressions (CPU-bound work).
+RAW_TABLES = ("log_lines", "tsv_requests")
+
+
+def spread_splits(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than there are cores.
+
+    Parsing raw lines is CPU-bound.  A large input arrives in many splits
+    and is left alone (no shuffle); a small input stored in a few large row
+    groups is dealt round-robin over ``defaultParallelism`` tasks first.
+    The check reads only the planned split count, not the data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -33,4 +51,5 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.dir, name)
+        df = read_table(self.spark, self.dir, name)
+        return spread_splits(df) if name in RAW_TABLES else df
