@@ -120,6 +120,21 @@ def section_keys(requests: DataFrame, groups: list[str], pattern: str = "html")
     )
 
 
+def section_counts(requests: DataFrame, groups: list[str], pattern: str = "html") -> DataFrame:
+    """Requests per (groups, section, name): groups..., section, name, value."""
+    keys = section_keys(requests, groups, pattern)
+    return keys.groupBy(*groups, "section", "name").agg(F.count(F.lit(1)).alias("value"))
+
+
+def rank_sections(counts: DataFrame, groups: list[str], k: int = 10, pages_k: int = 1) -> DataFrame:
+    """Rank section counts per (groups, section): ranks 1..k, 1..pages_k for pages."""
+    bound = F.when(F.col("section") == PAGES, F.lit(pages_k)).otherwise(F.lit(k))
+    ranked = rank_within(
+        counts, [*groups, "section"], "name", max(k, pages_k), value="value", limit=bound
+    )
+    return ranked.select(*groups, "section", F.col("rank").cast("int"), "name", "value")
+
+
 def section_rankings(
     requests: DataFrame,
     groups: list[str],
@@ -133,15 +148,10 @@ def section_rankings(
     Each request expands to at most three (section, name) keys, which are
     counted together (one shuffle) and ranked per (group, section).
     """
-    keys = section_keys(requests, groups, pattern)
+    counts = section_counts(requests, groups, pattern)
     if sections is not None:
-        keys = keys.where(F.col("section").isin(sections))
-    counts = keys.groupBy(*groups, "section", "name").agg(F.count(F.lit(1)).alias("value"))
-    bound = F.when(F.col("section") == PAGES, F.lit(pages_k)).otherwise(F.lit(k))
-    ranked = rank_within(
-        counts, [*groups, "section"], "name", max(k, pages_k), value="value", limit=bound
-    )
-    return ranked.select(*groups, "section", F.col("rank").cast("int"), "name", "value")
+        counts = counts.where(F.col("section").isin(sections))
+    return rank_sections(counts, groups, k, pages_k)
 
 
 def site_rankings(requests: DataFrame, k: int = 10, pages_k: int = 1) -> DataFrame:

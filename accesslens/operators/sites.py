@@ -212,3 +212,46 @@ def site_data_version(lines: DataFrame, site_files: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def rankings_by_file(
+    requests: DataFrame,
+    owners: DataFrame,
+    groups: list[str],
+    k: int = 10,
+    pages_k: int = 1,
+    sections: list[str] | None = None,
+) -> DataFrame:
+    """Report rankings per owner group, counting keys per source file first.
+
+    ``requests`` are parsed requests with ``source_file``; ``owners`` maps
+    source_file to the ``groups`` columns (for example tenant and site).
+    Keys are counted per file (partially aggregated in each task), and only
+    those per-file counts are joined to the owners and summed, so the
+    request rows never cross a shuffle; this matters when the catalog is too
+    large to broadcast.  A file owned by two groups counts in both.
+    """
+    from accesslens.operators import rankings
+
+    per_file = rankings.section_counts(requests, ["source_file"])
+    if sections is not None:
+        per_file = per_file.where(F.col("section").isin(sections))
+    per_group = (
+        per_file.join(owners.select(*groups, "source_file").distinct(), "source_file")
+        .groupBy(*groups, "section", "name")
+        .agg(F.sum("value").cast("bigint").alias("value"))
+    )
+    return rankings.rank_sections(per_group, groups, k, pages_k)
+
+
+def site_rankings_by_file(
+    lines: DataFrame, site_files: DataFrame, k: int = 10, pages_k: int = 1
+) -> DataFrame:
+    """Every site's three report rankings, straight from raw lines.
+
+    Same result as ``site_rankings(site_requests(lines, site_files))``, with
+    keys counted per file before they meet the catalog (see
+    :func:`rankings_by_file`).
+    """
+    parsed = parse_access_log(lines.select("source_file", "line"))
+    return rankings_by_file(parsed, site_files, ["tenant", "site"], k, pages_k)

@@ -148,20 +148,25 @@ def insights_report_job(spark, tables_dir):
 
 
 def site_rankings_job(spark, tables_dir):
-    return rankings.site_rankings(_site_requests(spark, tables_dir))
+    """Every site's rankings; keys are counted per file before meeting the catalog."""
+    require_utc(spark)
+    t = Tables(spark, tables_dir)
+    return sites.site_rankings_by_file(t.log_lines, t.site_files)
 
 
 def ranking_entries_job(spark, tables_dir):
-    return rankings.ranking_entries(rankings.site_rankings(_site_requests(spark, tables_dir)))
+    t = Tables(spark, tables_dir)
+    require_utc(spark)
+    return rankings.ranking_entries(sites.site_rankings_by_file(t.log_lines, t.site_files))
 
 
 def tenant_rankings_job(spark, tables_dir):
     """Top ten paths and hosts per tenant; a line counts once per tenant."""
     t = Tables(spark, tables_dir)
     require_utc(spark)
-    lines = search.tenant_lines(t.log_lines, t.site_files)
-    return rankings.section_rankings(
-        parse_access_log(lines), ["tenant"], k=10, sections=[rankings.FILES, rankings.HOSTS]
+    parsed = parse_access_log(t.log_lines.select("source_file", "line"))
+    return sites.rankings_by_file(
+        parsed, t.site_files, ["tenant"], k=10, sections=[rankings.FILES, rankings.HOSTS]
     )
 
 
@@ -169,11 +174,9 @@ def combined_site_report_job(spark, tables_dir):
     """Site rankings over access-log lines and tab-separated rows together."""
     require_utc(spark)
     t = Tables(spark, tables_dir)
-    members = sites.site_membership(t.site_files)
-    clf = parse_access_log(t.log_lines).select("source_file", "host", "path")
+    clf = parse_access_log(t.log_lines.select("source_file", "line")).select("source_file", "host", "path")
     tsv = tsv_to_requests(t.tsv_requests).select("source_file", "host", "path")
-    both = clf.unionByName(tsv).join(members, "source_file")
-    return rankings.site_rankings(both)
+    return sites.rankings_by_file(clf.unionByName(tsv), t.site_files, SITE)
 
 
 def tsv_file_report_job(spark, tables_dir):
