@@ -21,6 +21,7 @@ from accesslens.operators.requests import (
     missing_size_rows,
     page_requests,
     parse_access_log,
+    with_log_date,
 )
 from accesslens.plans import reporting
 from accesslens.plans.store import LogStore
@@ -356,24 +357,36 @@ def report_changes_job(spark, tables_dir):
 
 
 # -- traffic --------------------------------------------------------------------
+def _file_requests(spark, tables_dir) -> DataFrame:
+    """Parsed lines with source_file and log_date, before any catalog join."""
+    require_utc(spark)
+    lines = Tables(spark, tables_dir).log_lines
+    return with_log_date(parse_access_log(lines.select("source_file", "line")))
+
+
 def status_by_site_job(spark, tables_dir):
-    return traffic.status_by_site(_site_requests(spark, tables_dir))
+    site_files = Tables(spark, tables_dir).site_files
+    return traffic.status_by_site_from_files(_file_requests(spark, tables_dir), site_files)
 
 
 def missing_size_audit_job(spark, tables_dir):
-    return traffic.missing_size_audit(_site_requests(spark, tables_dir))
+    site_files = Tables(spark, tables_dir).site_files
+    return traffic.missing_size_audit_from_files(_file_requests(spark, tables_dir), site_files)
 
 
 def daily_site_traffic_job(spark, tables_dir):
-    return traffic.daily_site_traffic(_site_requests(spark, tables_dir))
+    site_files = Tables(spark, tables_dir).site_files
+    return traffic.daily_site_traffic_from_files(_file_requests(spark, tables_dir), site_files)
 
 
 def host_activity_job(spark, tables_dir):
-    return traffic.host_activity(_site_requests(spark, tables_dir))
+    site_files = Tables(spark, tables_dir).site_files
+    return traffic.host_activity_from_files(_file_requests(spark, tables_dir), site_files)
 
 
 def issue_summary_job(spark, tables_dir):
-    return traffic.issue_summary(_site_requests(spark, tables_dir))
+    site_files = Tables(spark, tables_dir).site_files
+    return traffic.issue_summary_from_files(_file_requests(spark, tables_dir), site_files)
 
 
 def top_error_paths_job(spark, tables_dir):
