@@ -475,6 +475,34 @@ FROM site_requests
 WHERE log_date IS NOT NULL AND received_at >= CAST(log_date + INTERVAL 2 DAY AS TIMESTAMP)
 GROUP BY tenant, site, log_date"""
 
+HOURLY_STATUS_MIX_SQL = f"""WITH {SITE_REQUESTS_CTE}
+SELECT tenant, site, date_trunc('hour', event_time) AS hour, count(*) AS n_requests,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS n_2xx,
+       count(*) FILTER (WHERE status BETWEEN 300 AND 399) AS n_3xx,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS n_4xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_5xx
+FROM site_requests GROUP BY tenant, site, date_trunc('hour', event_time)"""
+
+# Visits from single requests: a request starts a visit when the host's previous
+# request to the site is at least 30 minutes older.
+HOST_SESSIONS_SQL = f"""WITH {SITE_REQUESTS_CTE},
+timed AS (
+    SELECT tenant, site, host, event_time,
+           lag(event_time) OVER (PARTITION BY tenant, site, host ORDER BY event_time) AS prev
+    FROM site_requests WHERE host IS NOT NULL AND event_time IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) >= 1800000000
+                       THEN 1 ELSE 0 END)
+              OVER (PARTITION BY tenant, site, host ORDER BY event_time
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+    FROM timed
+)
+SELECT tenant, site, host, CAST(visit AS INTEGER) AS visit, min(event_time) AS visit_start,
+       max(event_time) AS visit_end, count(*) AS n_requests,
+       (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS duration_sec
+FROM numbered GROUP BY tenant, site, host, visit"""
+
 # -- quality -----------------------------------------------------------------------------
 PARSE_QUALITY_SQL = f"""WITH {PARSED_CTE},
 flagged AS (
@@ -582,6 +610,8 @@ QUERIES = {
     "issue_summary": ISSUE_SUMMARY_SQL,
     "top_error_paths": TOP_ERROR_PATHS_SQL,
     "late_data_days": LATE_DATA_DAYS_SQL,
+    "hourly_status_mix": HOURLY_STATUS_MIX_SQL,
+    "host_sessions": HOST_SESSIONS_SQL,
     "parse_quality": PARSE_QUALITY_SQL,
     "quarantine_unparsed_lines": QUARANTINE_UNPARSED_LINES_SQL,
     "compat_clean_differences": COMPAT_CLEAN_DIFFERENCES_SQL,

@@ -389,6 +389,16 @@ def issue_summary_job(spark, tables_dir):
     return traffic.issue_summary_from_files(_file_requests(spark, tables_dir), site_files)
 
 
+def hourly_status_mix_job(spark, tables_dir):
+    site_files = Tables(spark, tables_dir).site_files
+    return traffic.hourly_status_mix_from_files(_file_requests(spark, tables_dir), site_files)
+
+
+def host_sessions_job(spark, tables_dir):
+    site_files = Tables(spark, tables_dir).site_files
+    return traffic.host_sessions_from_files(_file_requests(spark, tables_dir), site_files)
+
+
 def top_error_paths_job(spark, tables_dir):
     return traffic.top_error_paths(_site_requests(spark, tables_dir))
 
