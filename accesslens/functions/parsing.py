@@ -121,6 +121,52 @@ def parse_ok_only(line: Column) -> Column:
     return line.rlike(CLEAN_LINE_RE)
 
 
+# The clean grammar again, with only one group: the referer of a combined-format
+# line, the quoted field right after the size.  A parsed line without one
+# leaves the group unset.
+REFERER_LINE_RE = (
+    r"(?s)^\s*+\S++\s++\S++\s++\S++\s++"
+    r"\[\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\]\s++"
+    r"\"(?:[^\"\\]++|\\.)*+\"\s++"
+    r"\d{3}(?:\s++(?:\d++|-)(?:\s++\"((?:[^\"\\]++|\\.)*+)\")?(?=\s|$))?(?:\s.*)?$"
+)
+
+
+_REFERER_MARK = _MARK + _SEP
+
+
+def referer_rewrite(line: Column) -> Column:
+    """``line`` rewritten to a marker plus its referer when it parses; unchanged otherwise.
+
+    Keep it as its own column and derive fields with
+    :func:`referer_fields_from`, so the regex runs once per line.
+    """
+    return F.regexp_replace(line, REFERER_LINE_RE, _REFERER_MARK + "$1")
+
+
+def referer_fields_from(line: Column, rewritten: Column) -> dict[str, Column]:
+    """``parse_ok`` and ``referer`` from ``line`` and its :func:`referer_rewrite`.
+
+    ``referer`` is the text between the quotes as written; it is null when
+    the line does not parse, has no referer field, or the field is empty or
+    ``-``.  A line that does not fit comes back unchanged and lacks the
+    marker; lines that contain the marker's first character take one test
+    and one extraction instead.
+    """
+    risky = line.contains(_MARK[0])
+    fast_ref = F.substring(rewritten, len(_REFERER_MARK) + 1, 1 << 30)
+    ok = F.coalesce(
+        F.when(risky, line.rlike(REFERER_LINE_RE)).otherwise(rewritten.startswith(_REFERER_MARK)), F.lit(False)
+    )
+    raw = F.when(risky, F.regexp_extract(line, REFERER_LINE_RE, 1)).otherwise(fast_ref)
+    return {"parse_ok": ok, "referer": F.when(ok & ~raw.isin("", "-"), raw)}
+
+
+def referer_fields(line: Column) -> dict[str, Column]:
+    """``parse_ok`` and ``referer`` of ``line`` as column expressions."""
+    return referer_fields_from(line, referer_rewrite(line))
+
+
 # ---------------------------------------------------------------------------
 # compat grammar: the original job's five independent field searches.
 # Each search looks at the whole line; "(?s)" lets "." cross carriage returns

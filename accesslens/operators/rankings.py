@@ -197,3 +197,57 @@ def report_columns(rankings: DataFrame, groups: list[str]) -> DataFrame:
 def insights_report(requests: DataFrame, k: int = 10, pages_k: int = 1) -> DataFrame:
     """The insights report over all requests: one row of three entry arrays."""
     return report_columns(section_rankings(requests, [], k, pages_k), [])
+
+
+def referer_rankings_from_files(requests: DataFrame, site_files: DataFrame, k: int = 10) -> DataFrame:
+    """Per site, the ``k`` most frequent referers and the share of requests without one.
+
+    ``requests`` carries source_file, parse_ok and referer (see
+    :func:`accesslens.functions.parsing.referer_fields`); only parsed lines
+    count.  Rows are counted per (source_file, referer) before the catalog
+    join.  Columns: tenant, site, n_requests, n_no_referer,
+    no_referer_share, rank, referer, n.  A site whose requests name no
+    referer gets one row with null rank, referer and n.
+    """
+    from accesslens.operators.sites import site_membership
+
+    per_file = (
+        requests.where(F.col("parse_ok"))
+        .groupBy("source_file", "referer")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # Sites are named by non-null keys; saying so here gives both branches
+    # below the same plan, so the per-site counts are shuffled once.
+    members = site_membership(site_files).where(F.col("tenant").isNotNull() & F.col("site").isNotNull())
+    per_site = (
+        per_file.join(members, "source_file")
+        .groupBy("tenant", "site", "referer")
+        .agg(F.sum("n").cast("bigint").alias("n"))
+    )
+    totals = per_site.groupBy("tenant", "site").agg(
+        F.sum("n").cast("bigint").alias("n_requests"),
+        F.coalesce(F.sum(F.when(F.col("referer").isNull(), F.col("n"))), F.lit(0))
+        .cast("bigint")
+        .alias("n_no_referer"),
+    )
+    # Null referers sort last, so named referers take ranks 1, 2, ...  Ranking
+    # before dropping them keeps both branches on the same per-site counts,
+    # whose shuffle Spark then runs once.
+    order = Window.partitionBy("tenant", "site").orderBy(
+        F.col("referer").isNull(), F.desc("n"), F.asc("referer")
+    )
+    top = (
+        per_site.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .where(F.col("referer").isNotNull())
+    )
+    return totals.join(top, ["tenant", "site"], "left").select(
+        "tenant",
+        "site",
+        "n_requests",
+        "n_no_referer",
+        (F.col("n_no_referer") / F.col("n_requests")).alias("no_referer_share"),
+        F.col("rank").cast("int").alias("rank"),
+        "referer",
+        "n",
+    )

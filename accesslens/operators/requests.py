@@ -15,6 +15,7 @@ REQUEST_FIELDS = ["host", "timestamp", "path", "status", "content_size", "event_
 COMPAT_FIELDS = ["host", "timestamp", "path", "status", "content_size"]
 _GROUPS = "_clf_groups"
 _TARGET = "_clf_target"
+_REFERER = "_clf_referer"
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line", mode: str = "clean") -> DataFrame:
@@ -52,6 +53,20 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", mode: str = "clea
     return staged.select(*keep, F.inline(F.array(parsed)))
 
 
+def parse_referer(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``parse_ok`` and ``referer`` (the quoted field after the size) from ``line_col``.
+
+    The regex runs once per line; like :func:`parse_access_log`, the fields
+    come out of a one-row generator so that filters on them stay above it.
+    """
+    line = F.col(line_col)
+    staged = lines.withColumn(_REFERER, parsing.referer_rewrite(line))
+    fields = parsing.referer_fields_from(line, F.col(_REFERER))
+    keep = [c for c in lines.columns if c not in fields]
+    parsed = F.struct(*[expr.alias(name) for name, expr in fields.items()])
+    return staged.select(*keep, F.inline(F.array(parsed)))
+
+
 def fill_missing(requests: DataFrame, value: int = 0) -> DataFrame:
     """Replace null status and null content_size by ``value``; strings stay as they are."""
     return requests.fillna(value, subset=["status", "content_size"])

@@ -503,6 +503,35 @@ SELECT tenant, site, host, CAST(visit AS INTEGER) AS visit, min(event_time) AS v
        (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS duration_sec
 FROM numbered GROUP BY tenant, site, host, visit"""
 
+# The clean grammar up to the size, then the quoted referer of a combined line.
+_REFERER_RE = (
+    r"(?s)^\s*\S+\s+\S+\s+\S+\s+"
+    r"\[\d\d/" + _MONTH + r"/\d\d\d\d:\d\d:\d\d:\d\d [+-]\d\d\d\d\]\s+"
+    r'"(?:[^"\\]|\\.)*"\s+'
+    r'\d\d\d\s+(?:\d+|-)\s+"((?:[^"\\]|\\.)*)"(?:\s.*)?$'
+)
+
+REFERER_RANKINGS_SQL = f"""WITH {MEMBERS_CTE},
+lines AS (
+    SELECT source_file,
+           CASE WHEN regexp_matches(line, {_q(_REFERER_RE)})
+                THEN nullif(nullif(regexp_extract(line, {_q(_REFERER_RE)}, 1), ''), '-') END AS referer
+    FROM log_lines WHERE regexp_matches(line, {_q(_CLEAN_RE)})
+),
+per_site AS (
+    SELECT m.tenant, m.site, l.referer, count(*) AS n
+    FROM lines l JOIN members m USING (source_file) GROUP BY m.tenant, m.site, l.referer
+),
+totals AS (
+    SELECT tenant, site, CAST(sum(n) AS BIGINT) AS n_requests,
+           CAST(coalesce(sum(n) FILTER (WHERE referer IS NULL), 0) AS BIGINT) AS n_no_referer
+    FROM per_site GROUP BY tenant, site
+),
+top AS ({_ranked("(SELECT * FROM per_site WHERE referer IS NOT NULL)", "tenant, site", "referer", 10, value="n")})
+SELECT t.tenant, t.site, t.n_requests, t.n_no_referer, t.n_no_referer / t.n_requests AS no_referer_share,
+       top.rank, top.referer, top.n
+FROM totals t LEFT JOIN top USING (tenant, site)"""
+
 # -- quality -----------------------------------------------------------------------------
 PARSE_QUALITY_SQL = f"""WITH {PARSED_CTE},
 flagged AS (
@@ -612,6 +641,7 @@ QUERIES = {
     "late_data_days": LATE_DATA_DAYS_SQL,
     "hourly_status_mix": HOURLY_STATUS_MIX_SQL,
     "host_sessions": HOST_SESSIONS_SQL,
+    "referer_rankings": REFERER_RANKINGS_SQL,
     "parse_quality": PARSE_QUALITY_SQL,
     "quarantine_unparsed_lines": QUARANTINE_UNPARSED_LINES_SQL,
     "compat_clean_differences": COMPAT_CLEAN_DIFFERENCES_SQL,

@@ -21,6 +21,7 @@ from accesslens.operators.requests import (
     missing_size_rows,
     page_requests,
     parse_access_log,
+    parse_referer,
     with_log_date,
 )
 from accesslens.plans import reporting
@@ -399,6 +400,12 @@ def host_sessions_job(spark, tables_dir):
     return traffic.host_sessions_from_files(_file_requests(spark, tables_dir), site_files)
 
 
+def referer_rankings_job(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    requests = parse_referer(t.log_lines.select("source_file", "line"))
+    return rankings.referer_rankings_from_files(requests, t.site_files)
+
+
 def top_error_paths_job(spark, tables_dir):
     return traffic.top_error_paths(_site_requests(spark, tables_dir))
 

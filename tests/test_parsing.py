@@ -168,3 +168,40 @@ def test_spark_and_duckdb_parse_alike(spark, scratch, seed):
     got_c = sorted(tuple(r) for r in parse_access_log(df, mode="compat").select(*ccols).collect())
     want_c = sorted(tuple(r) for r in con.execute(duckdb_sql.PARSE_ACCESS_LOG_COMPAT_SQL).fetchall())
     assert got_c == want_c
+
+
+# Made-up combined-format lines for the referer field.
+_REQ = '10.0.0.9 - - [26/Mar/2025:10:00:00 +0000] "GET /a HTTP/1.1"'
+REFERER_CASES = [
+    (f'{_REQ} 200 12 "http://a.example/x" "Agent/1.0"', True, "http://a.example/x"),
+    (f'{_REQ} 200 - "http://a.example/\\"q\\"" ""', True, 'http://a.example/\\"q\\"'),
+    (f'{_REQ} 200 12 "-" "Agent/1.0"', True, None),
+    (f'{_REQ} 200 12 "" "Agent/1.0"', True, None),
+    (f'{_REQ} 200 12', True, None),
+    (f'{_REQ} 200 "http://no-size.example/"', True, None),
+    (f'{_REQ} 200 12 "http://a.example/"x', True, None),
+    (f'\u0001host - - [26/Mar/2025:10:00:00 +0000] "GET /a HTTP/1.1" 200 12 "http://m.example/" ""', True,
+     "http://m.example/"),
+    ('\u0001ok\u0000 not a request', False, None),
+    ("not a request", False, None),
+    ("", False, None),
+]
+
+
+def test_referer_fields(spark):
+    from accesslens.functions.parsing import referer_fields
+
+    df = spark.createDataFrame([(i, line) for i, (line, _, _) in enumerate(REFERER_CASES)], "i int, line string")
+    fields = referer_fields(F.col("line"))
+    got = {r.i: (r.ok, r.ref) for r in df.select("i", fields["parse_ok"].alias("ok"), fields["referer"].alias("ref")).collect()}
+    assert got == {i: (ok, ref) for i, (_, ok, ref) in enumerate(REFERER_CASES)}
+
+
+def test_referer_parse_ok_agrees_with_clean_grammar(spark):
+    from accesslens.functions.parsing import clean_fields, referer_fields
+
+    df = spark.createDataFrame([(line,) for line, _, _ in REFERER_CASES], "line string")
+    rows = df.select(
+        clean_fields(F.col("line"))["parse_ok"].alias("a"), referer_fields(F.col("line"))["parse_ok"].alias("b")
+    ).collect()
+    assert all(r.a == r.b for r in rows)

@@ -20,7 +20,7 @@ READ_ONLY_JOBS = [
     "combined_site_report", "daily_site_traffic", "issue_summary", "host_activity", "saved_search_hits",
     "parse_quality", "compat_clean_differences", "approx_distinct_hosts", "approx_size_quantiles",
     "traffic_anomaly_flags", "bot_host_detection", "report_changes", "site_data_version",
-    "hourly_status_mix", "host_sessions",
+    "hourly_status_mix", "host_sessions", "referer_rankings",
 ]
 
 
