@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.mixing import mix_sources
+from accesslens.llm.neighbours import nearest_neighbours
 from accesslens.llm.packing import pack_documents
+from accesslens.llm.page_text import extract_page_text
 from accesslens.llm.quality_model import fit_quality_model, held_out, score_quality
 from accesslens.llm.quality_rules import apply_quality_rules
 from accesslens.llm.token_counts import count_tokens
@@ -52,3 +54,13 @@ def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-based quality counts and verdicts for every document."""
     return apply_quality_rules(read(spark, tables_dir, "documents"))
+
+
+def similar_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector, to review what lies close together."""
+    return nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every crawled page."""
+    return extract_page_text(read(spark, tables_dir, "pages"))
