@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.llm.id_files import read_id_files, write_id_files
 from accesslens.llm.mixing import mix_sources
 from accesslens.llm.neighbours import nearest_neighbours
 from accesslens.llm.packing import pack_documents
@@ -18,6 +19,7 @@ from accesslens.llm.page_text import extract_page_text
 from accesslens.llm.quality_model import fit_quality_model, held_out, score_quality
 from accesslens.llm.quality_rules import apply_quality_rules
 from accesslens.llm.token_counts import count_tokens
+from accesslens.session import fresh_dir
 
 
 def tokenizer(name: str) -> str:
@@ -64,3 +66,10 @@ def similar_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every crawled page."""
     return extract_page_text(read(spark, tables_dir, "pages"))
+
+
+def id_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the corpus as compressed token-id files, and reads an index with checksums back from them."""
+    path = fresh_dir(spark, "token-ids")
+    write_id_files(read(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), path, end_id=2)
+    return read_id_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
