@@ -18,6 +18,7 @@ from accesslens.llm.packing import pack_documents
 from accesslens.llm.page_text import extract_page_text
 from accesslens.llm.quality_model import fit_quality_model, held_out, score_quality
 from accesslens.llm.quality_rules import apply_quality_rules
+from accesslens.llm.repeats import remove_repeats
 from accesslens.llm.token_counts import count_tokens
 from accesslens.session import fresh_dir
 
@@ -73,3 +74,14 @@ def id_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-ids")
     write_id_files(read(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), path, end_id=2)
     return read_id_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that occur twice."""
+    return remove_repeats(read(spark, tables_dir, "documents")).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
