@@ -133,3 +133,23 @@ def mix_sources(
         .withColumn("over", F.greatest(F.lit(0), F.least("size", rest - F.col("end") + F.col("size"))))
         .select("doc_id", "size", "source_size", "target", (F.floor(F.col("quota") / F.col("shard_size")) * F.col("size") + F.col("over")).cast("long").alias("taken"))
     )
+
+
+def draw_mix(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """The mix itself: rows of ``documents``, each as often as ``mix_sources`` takes it.
+
+    A document that is taken in part counts as taken if that is half of it or
+    more.  Documents without words are not part of a mix.
+    """
+    copies = (
+        mix_sources(documents, weights, share, most)
+        .filter("size > 0")
+        .groupBy(F.col("doc_id").alias("_doc_id"), F.col("size").alias("_size"))
+        .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_copies"))
+        .filter("_copies > 0")
+    )
+    return (
+        documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (n_words(F.col("text")) == F.col("_size")))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        .select(*documents.columns)
+    )

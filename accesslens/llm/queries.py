@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.id_files import read_id_files, write_id_files
 from accesslens.llm.mixing import mix_sources
+from accesslens.llm.near_duplicates import near_duplicates
 from accesslens.llm.neighbours import nearest_neighbours
 from accesslens.llm.packing import pack_documents
 from accesslens.llm.page_text import extract_page_text
@@ -85,3 +86,8 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, and which one of each to keep."""
+    return near_duplicates(read(spark, tables_dir, "documents"), width=3, percent=85)

@@ -269,3 +269,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     spans = repeated_spans(documents).withColumnRenamed("text_key", "_text_key").withColumnRenamed("spans", "_spans")
     joined = documents.withColumn("_key", _text_key(F.col("text"))).join(spans, F.col("_key") == F.col("_text_key"), "left")
     return joined.select(*columns, cut("text", "_spans").alias("_cut")).select(*columns, "_cut.kept", "_cut.n_removed", "_cut.n_spans")
+
+
+def drop_repeats(documents: DataFrame) -> DataFrame:
+    """``documents`` with their texts as ``remove_repeats`` leaves them; ``n_chars``, if there, follows.
+
+    Where a removed run cuts a character in two, the rest of the character goes too.
+    """
+
+    @arrow_udf("string")
+    def whole_characters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([b.decode("utf-8", "ignore") for b in batch.to_pylist()], pa.string())
+
+    text = F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col("text"))
+    left = remove_repeats(documents).withColumn("text", text)
+    if "n_chars" in documents.columns:
+        left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return left.select(*documents.columns)
