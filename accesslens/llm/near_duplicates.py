@@ -55,7 +55,7 @@ def super_minhash(hashes: np.ndarray, of: np.ndarray, n: int, slots: int = SLOTS
     out = np.full((n, slots), np.uint64(2**64 - 1))
     order = None
     for j in range(slots):
-        random = mixed(hashes + STEP * np.uint64(j + 1))
+        random = mixed(hashes + np.uint64(int(STEP) * (j + 1) % 2**64))
         swap = j + (mixed(random) % np.uint64(slots - j)).astype(np.int64)
         if j == 0:
             slot = swap
