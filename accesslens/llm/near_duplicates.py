@@ -191,8 +191,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, chu
         return pa.table({"node": found[other], "root": roots[other]})
 
     wanted = members.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "node", "cluster", "parts")
+    # Always a merge join: the cost then grows evenly, without a step where a broadcast stops fitting.
     sets = (
-        texts.join(wanted, (F.col("text_key") == F.col("_text_key")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+        texts.join(wanted.hint("merge"), (F.col("text_key") == F.col("_text_key")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
         .select("text", "node", "cluster", "parts")
         .mapInArrow(full_sets, "node long, cluster long, parts int, hashes binary, keys binary")
     )

@@ -231,7 +231,7 @@ def repeated_spans(documents: DataFrame, bucket_bytes: int = 32 << 20) -> DataFr
         return _rows(_by_text(found, SPAN), {"text_key": pa.int64(), "span": pa.binary()})
 
     rims = sorted_.filter("rim is not null").groupBy("text_key").agg(F.collect_list("rim").alias("rims"))
-    one_each = texts.join(rims, "text_key").select("text_key", "text", "rims")
+    one_each = texts.join(rims.hint("merge"), "text_key").select("text_key", "text", "rims")
     at_rims = one_each.mapInArrow(fetch, "bucket long, text_key long, rim binary, bytes binary").groupBy("bucket").applyInArrow(compare, "text_key long, span binary")
     spans = sorted_.filter("span is not null").select("text_key", "span").unionByName(at_rims)
     return spans.groupBy("text_key").agg(F.collect_list("span").alias("spans"))
@@ -267,7 +267,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     columns = [F.col(f"`{c}`") for c in documents.columns if c not in ("kept", "n_removed", "n_spans")]
     spans = repeated_spans(documents).withColumnRenamed("text_key", "_text_key").withColumnRenamed("spans", "_spans")
-    joined = documents.withColumn("_key", _text_key(F.col("text"))).join(spans, F.col("_key") == F.col("_text_key"), "left")
+    joined = documents.withColumn("_key", _text_key(F.col("text"))).join(spans.hint("merge"), F.col("_key") == F.col("_text_key"), "left")
     return joined.select(*columns, cut("text", "_spans").alias("_cut")).select(*columns, "_cut.kept", "_cut.n_removed", "_cut.n_spans")
 
 
