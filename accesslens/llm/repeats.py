@@ -106,6 +106,11 @@ def _groups(rows: np.ndarray, *keys: str) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
+def _once(rows: np.ndarray) -> np.ndarray:
+    """One row for each place in a text, however many copies of the text there are."""
+    return rows[np.unique(rows[["text", "start"]], return_index=True)[1]]
+
+
 def gathered(rows: np.ndarray) -> np.ndarray:
     """Equal stretches of one task become KNOWN, and one MANY speaks for them to other tasks."""
     if not len(rows):
@@ -116,14 +121,14 @@ def gathered(rows: np.ndarray) -> np.ndarray:
     spokesmen = rows[starts[several]]
     rows["role"][np.repeat(several, np.diff(np.append(starts, len(rows))))] = KNOWN
     spokesmen["role"] = MANY
-    return np.concatenate([rows, spokesmen])
+    return np.concatenate([_once(rows), spokesmen])
 
 
 def sorted_out(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of stretches with all partners beside them: those that repeat, and those at a rim with their partners."""
     known, rows = rows[rows["role"] == KNOWN], rows[rows["role"] != KNOWN]
     if not len(rows):
-        return known, rows
+        return _once(known), rows
     order, new = _groups(rows, "rest", "first")
     rows = rows[order]
     weight = 1 + (rows["role"] == MANY)
@@ -136,7 +141,7 @@ def sorted_out(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n_classes = np.bincount(group, new)  # different second digits under one first digit
     alone = np.bincount(group, ~repeated) > 0
     rim = (n_classes > 1)[group] & alone[group] & (~repeated | new)
-    return np.concatenate([known, rows[repeated & (rows["role"] != MANY)]]), rows[rim]
+    return _once(np.concatenate([known, rows[repeated & (rows["role"] != MANY)]])), _once(rows[rim])
 
 
 def _by_text(rows: np.ndarray, kind: np.dtype) -> Iterator[tuple[int, bytes]]:
@@ -216,10 +221,13 @@ def repeated_spans(documents: DataFrame, bucket_bytes: int = 32 << 20) -> DataFr
     sorted_ = spark.read.schema("text_key long, span binary, rim binary").parquet(path)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in (part for whole in batches for part in in_slices(whole, 1)):
             found = []
             for key, text, rims in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                text = text.encode()
+                if key == last:  # rows come in order of their key; a copy of the text adds nothing
+                    continue
+                last, text = key, text.encode()
                 for rim in np.unique(np.frombuffer(b"".join(rims), RIM)):
                     start, n = int(rim["start"]), int(rim["n"])
                     found.append((int(rim["first"] % np.uint64(buckets)), key, rim.tobytes(), text[start : start + n + WIDTH - 1]))
