@@ -50,8 +50,9 @@ _MARK = "\u0001ok"
 _N_GROUPS = 7
 
 # Target of a request: the request without its first token (the method) and
-# without a final token that starts with HTTP/ (the protocol).
-REQUEST_TARGET_RE = r"(?s)^\s*\S+\s*(.*?)(?:\s+HTTP/\S*)?\s*$"
+# without a final token that starts with HTTP/ (the protocol), which may
+# follow the method directly.
+REQUEST_TARGET_RE = r"(?s)^\s*\S+(?:\s+HTTP/\S*|\s+(.*?)(?:\s+HTTP/\S*)?)?\s*$"
 
 
 def clean_groups(line: Column) -> Column:
@@ -174,12 +175,8 @@ def referer_fields(line: Column) -> dict[str, Column]:
 
 # First token and the one space or tab after it.
 COMPAT_HOST_RE = r"^(\S+[ \t])"
-# Text in the last brackets shaped like a CLF time with a negative offset.
-COMPAT_TIMESTAMP_RE = r"(?s)^.*\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} -\d{4})\]"
-# Target of the last quoted "WORD target HTTP..." that has a quote after it.
-COMPAT_PATH_RE = r'(?s)^.*"\w+\s+(\S+)\s+HTTP.*"'
-# Token after the last double quote that is followed by white space.
-COMPAT_STATUS_RE = r'(?s)^.*"\s+(\S+)'
+# A bracketed time with a negative offset, without its month and with 0 for every digit.
+COMPAT_TIME_SHAPE = "00//0000:00:00:00 -0000]"
 # All-digit token ending the line after white space ("$" also matches before
 # one final line terminator).
 COMPAT_SIZE_RE = r"\s(\d+)$"
@@ -205,16 +202,45 @@ def compat_host(line: Column) -> Column:
     return F.regexp_extract(line, COMPAT_HOST_RE, 1)
 
 
+def _last_after(line: Column, mark: str, fits, take) -> Column:
+    """``take`` of the text behind the last ``mark`` whose following text ``fits``; '' if none does.
+
+    The texts behind each mark are tried from the end of the line backwards.
+    """
+    n = F.length(line) - F.length(F.replace(line, F.lit(mark), F.lit("")))
+    behind = F.transform(F.sequence(F.lit(1), n), lambda k: F.call_function("substring_index", line, F.lit(mark), -k))
+    found = F.get(F.transform(F.filter(behind, fits), take), F.lit(0))
+    return F.when(line.isNotNull(), F.coalesce(F.when(n > 0, found), F.lit("")))
+
+
 def compat_timestamp(line: Column) -> Column:
-    return F.regexp_extract(line, COMPAT_TIMESTAMP_RE, 1)
+    """Text in the last brackets shaped like a CLF time with a negative offset."""
+
+    def is_time(text: Column) -> Column:
+        around_month = F.concat(F.substring(text, 1, 3), F.substring(text, 7, 21))
+        return (F.translate(around_month, "123456789", "000000000") == COMPAT_TIME_SHAPE) & F.substring(text, 4, 3).rlike(r"\A\w{3}\z")
+
+    return _last_after(line, "[", is_time, lambda text: F.substring(text, 1, 26))
 
 
 def compat_path(line: Column) -> Column:
-    return F.regexp_extract(line, COMPAT_PATH_RE, 1)
+    """Second of three words behind a quote: a plain word, the target, and HTTP with another quote later on."""
+
+    def words(text: Column) -> Column:
+        return F.split(text, r"\s+", 4)
+
+    def is_request(text: Column) -> Column:
+        protocol, rest = F.get(words(text), F.lit(2)), F.get(words(text), F.lit(3))
+        closed = F.concat_ws(" ", F.substring(protocol, 5, 1 << 30), rest).contains('"')
+        return F.get(words(text), F.lit(0)).rlike(r"\A\w+\z") & F.coalesce(protocol.startswith("HTTP") & closed, F.lit(False))
+
+    return _last_after(line, '"', is_request, lambda text: F.get(words(text), F.lit(1)))
 
 
 def compat_status(line: Column) -> Column:
-    return lenient_int(F.regexp_extract(line, COMPAT_STATUS_RE, 1))
+    """Number right behind the last double quote that white space and a token follow."""
+    token = r"^\s+(\S+)"
+    return lenient_int(_last_after(line, '"', lambda text: text.rlike(token), lambda text: F.regexp_extract(text, token, 1)))
 
 
 def compat_content_size(line: Column) -> Column:

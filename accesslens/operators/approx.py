@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 SITE = ["tenant", "site"]
 
-# Relative standard deviation of the distinct-count sketch; the dashboard
-# promises 5% relative error, which is five standard deviations at 1%.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's size.  At 2^14 its relative standard
+# deviation is 0.8%, and small groups are counted exactly; the dashboard promises 5%.
+DISTINCT_LOG_K = 14
 # Accuracy of the percentile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -24,7 +24,7 @@ def approx_distinct_hosts(requests: DataFrame, groups: list[str] | None = None)
     """Estimated distinct non-null hosts per group (default: per site)."""
     groups = list(groups if groups is not None else SITE)
     return requests.groupBy(*groups).agg(
-        F.approx_count_distinct("host", DISTINCT_RSD).cast("double").alias("n_hosts_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("host", F.lit(DISTINCT_LOG_K))).cast("double").alias("n_hosts_est")
     )
 
 

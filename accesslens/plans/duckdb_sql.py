@@ -30,8 +30,9 @@ _CLEAN_RE = (
     r'"((?:[^"\\]|\\.)*)"\s+'
     r"(\d\d\d)(?:\s+(\d+|-)(?:\s.*)?|(?:\s.*)?)$"
 )
-# The target of a request: drop the first token and a final HTTP/ token.
-_TARGET_RE = r"(?s)^\s*\S+\s*(.*?)(?:\s+HTTP/\S*)?\s*$"
+# The target of a request, in steps: trim, drop the first token, drop a final HTTP/ token.
+_TARGET = r"""regexp_replace(regexp_replace(regexp_replace(
+            g.req, '^\s+|\s+$', '', 'g'), '^\S+\s*', ''), '(?:^|\s+)HTTP/\S*$', '')"""
 
 PARSED_CTE = f"""
 parsed_groups AS (
@@ -43,7 +44,7 @@ parsed AS (
     SELECT * EXCLUDE (ok, g),
         CASE WHEN ok THEN g.host END AS host,
         CASE WHEN ok THEN g.ts END AS "timestamp",
-        CASE WHEN ok THEN nullif(trim(regexp_extract(g.req, {_q(_TARGET_RE)}, 1)), '') END AS path,
+        CASE WHEN ok THEN nullif({_TARGET}, '') END AS path,
         CASE WHEN ok THEN TRY_CAST(g.st AS INTEGER) END AS status,
         CASE WHEN ok AND g.sz NOT IN ('', '-') THEN TRY_CAST(g.sz AS BIGINT) END AS content_size,
         CASE WHEN ok THEN try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC' END AS event_time,
@@ -63,27 +64,39 @@ site_requests AS (
 # -- the original job's field rules ---------------------------------------------
 # First token plus the one space or tab after it.
 _COMPAT_HOST_RE = r"^(\S+[ \t])"
-# Inside of the last [dd/www/dddd:dd:dd:dd -dddd].
-_COMPAT_TS_RE = r"(?s)^.*\[(\d\d/\w\w\w/\d\d\d\d:\d\d:\d\d:\d\d -\d\d\d\d)\]"
-# Target of the last quote that opens WORD target HTTP... with a quote later.
-_COMPAT_PATH_RE = r'(?s)^.*"\w+\s+(\S+)\s+HTTP.*"'
-# Token after the last quote that is followed by white space.
-_COMPAT_STATUS_RE = r'(?s)^.*"\s+(\S+)'
 # Digits ending the line after white space; one final line terminator is ignored.
 _COMPAT_SIZE_RE = r"\s(\d+)(?:\r\n|[\r\n\x{85}\x{2028}\x{2029}])?$"
 
+# Each list below holds every candidate of a line, and the last one counts:
+# times are pieces behind a "[" with the marks of a CLF time in their places,
+# and statuses and targets are read from all text behind a double quote.
 COMPAT_CTE = f"""
-compat_tokens AS (
-    SELECT l.*,
-        regexp_extract(l.line, {_q(_COMPAT_STATUS_RE)}, 1) AS status_token,
-        regexp_extract(l.line, {_q(_COMPAT_SIZE_RE)}, 1) AS size_digits
+compat_pieces AS (
+    SELECT l.*, string_split(l.line, '[')[2:] AS brackets, string_split(l.line, '"') AS q
     FROM log_lines l
 ),
+compat_tails AS (
+    SELECT * EXCLUDE (q), [array_to_string(q[k:], '"') FOR k IN range(2, len(q) + 1)] AS tails
+    FROM compat_pieces
+),
+compat_words AS (
+    SELECT *, [string_split_regex(t, '\\s+') FOR t IN tails] AS words FROM compat_tails
+),
+compat_tokens AS (
+    SELECT * EXCLUDE (brackets, tails, words),
+        coalesce([s[1:26] FOR s IN brackets
+            IF translate(s[1:3] || s[7:27], '123456789', '000000000') = '00//0000:00:00:00 -0000]'
+            AND regexp_full_match(s[4:6], '\\w\\w\\w')][-1], '') AS "timestamp",
+        coalesce([w[2] FOR w IN words
+            IF regexp_full_match(w[1], '\\w+') AND starts_with(w[3], 'HTTP')
+            AND contains(array_to_string(w[3:], ' ')[5:], '"')][-1], '') AS path,
+        coalesce([w[2] FOR w IN words IF w[1] = '' AND w[2] <> ''][-1], '') AS status_token,
+        regexp_extract(line, {_q(_COMPAT_SIZE_RE)}, 1) AS size_digits
+    FROM compat_words
+),
 compat AS (
     SELECT * EXCLUDE (status_token, size_digits),
         regexp_extract(line, {_q(_COMPAT_HOST_RE)}, 1) AS host,
-        regexp_extract(line, {_q(_COMPAT_TS_RE)}, 1) AS "timestamp",
-        regexp_extract(line, {_q(_COMPAT_PATH_RE)}, 1) AS path,
         CASE WHEN regexp_matches(status_token, '^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]*)$')
              THEN TRY_CAST(
                  regexp_extract(status_token, '^([+-]?)', 1)

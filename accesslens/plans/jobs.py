@@ -205,21 +205,21 @@ def compat_file_report_job(spark, tables_dir):
 
 # -- sites and catalog ---------------------------------------------------------
 def select_site_job(spark, tables_dir):
-    """Requests of the site registered first (smallest file_id)."""
+    """Requests of the site registered first (smallest file_id); only its files are parsed."""
+    require_utc(spark)
     t = Tables(spark, tables_dir)
-    req = _site_requests(spark, tables_dir)
-    first = sites.first_registration(t.site_files)
-    return req.join(first, SITE, "left_semi").select(
+    own = t.site_files.join(sites.first_registration(t.site_files), SITE, "left_semi")
+    return sites.site_requests(t.log_lines, own).select(
         "line_id", "source_file", "host", "path", "status", "content_size", "event_time", "parse_ok"
     )
 
 
 def tenant_logs_job(spark, tables_dir):
-    """Requests of the tenant registered first, across its sites."""
+    """Requests of the tenant registered first, across its sites; only its files are parsed."""
+    require_utc(spark)
     t = Tables(spark, tables_dir)
-    req = _site_requests(spark, tables_dir)
-    first = sites.first_registration(t.site_files).select("tenant")
-    return req.join(first, "tenant", "left_semi").select(
+    own = t.site_files.join(sites.first_registration(t.site_files).select("tenant"), "tenant", "left_semi")
+    return sites.site_requests(t.log_lines, own).select(
         "site", "line_id", "host", "path", "status", "event_time", "parse_ok"
     )
 
@@ -435,7 +435,11 @@ def traffic_anomaly_flags_job(spark, tables_dir):
 
 
 def bot_host_detection_job(spark, tables_dir):
-    return detect.bot_host_detection(_site_requests(spark, tables_dir))
+    """Client kinds over the lines of registered files; a line counts once, however many sites have its file."""
+    require_utc(spark)
+    t = Tables(spark, tables_dir)
+    registered = t.log_lines.join(t.site_files.select("source_file"), "source_file", "left_semi")
+    return detect.bot_host_detection(parse_access_log(registered))
 
 
 # -- quality and search -------------------------------------------------------------

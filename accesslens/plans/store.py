@@ -218,8 +218,10 @@ class LogStore:
         path = {"requests": self.requests_path, "loaded": self.loaded_path, "reports": self.reports_path}[key]
         cols = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in schema.fields)
         self.spark.sql(
+            # Overwriting a site with nothing deletes its rows only in static mode, so the
+            # table asks for that itself, whatever the session's mode is.
             f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-            f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
+            f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
         )
         return name
 

@@ -154,33 +154,54 @@ def live_search_alerts(
 
 
 # -- live rankings --------------------------------------------------------------------
-def _replace_table(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df``, which may have been read from ``path``.
+def _version_path(output: str, batch_id: int) -> str:
+    return f"{output.rstrip('/')}/batch-{batch_id}"
 
-    The new content is checkpointed first (to the shared checkpoint folder),
-    which cuts its lineage to the old files before they are replaced.
+
+def _newest_version(spark: SparkSession, output: str, before: int | None = None) -> str | None:
+    """Folder of a live table's newest complete version, of micro-batches below ``before`` if given.
+
+    Every micro-batch writes a version of its own and never touches earlier
+    ones.  A version is complete once Spark has put its success mark there, so
+    a crash at any point leaves the one before it in force.
     """
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    if not path_exists(spark, output):
+        return None
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(output)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(root)]
+    ids = sorted((int(n.removeprefix("batch-")) for n in names if n.startswith("batch-")), reverse=True)
+    wanted = (i for i in ids if before is None or i < before)
+    return next((p for i in wanted if path_exists(spark, f"{(p := _version_path(output, i))}/_SUCCESS")), None)
+
+
+def read_live_table(spark: SparkSession, output: str) -> DataFrame:
+    """The current content of a live ranking or audit at ``output``."""
+    version = _newest_version(spark, output)
+    if version is None:
+        raise FileNotFoundError(f"no complete version of a live table at {output}")
+    return spark.read.parquet(version)
 
 
 def merge_top_k(
-    spark: SparkSession, updates: DataFrame, path: str, groups: list[str], key: str, k: int,
+    spark: SparkSession, updates: DataFrame, path: str, batch_id: int, groups: list[str], key: str, k: int,
     value: str = "count", limit=None,
 ) -> None:
-    """Merge changed running counts into the top-k table at ``path``.
+    """Write micro-batch ``batch_id``'s version of the top-k table at ``path``.
 
     ``updates`` holds the new absolute counts of keys changed in this
-    micro-batch.  Kept rows whose key changed are replaced by their new
-    count, the union is ranked per group, and only ranks 1..k are kept.  The
-    merge is idempotent, so a replayed micro-batch gives the same table.
+    micro-batch.  Rows of the version before whose key changed are replaced by
+    their new count, the union is ranked per group, and only ranks 1..k are
+    kept.  A replayed micro-batch starts from the same version and gives the
+    same table.
     """
     cols = [*groups, key, value]
     fresh = updates.select(*cols)
-    if path_exists(spark, path):
-        kept = spark.read.parquet(path).select(*cols).join(fresh, [*groups, key], "left_anti")
+    if before := _newest_version(spark, path, batch_id):
+        kept = spark.read.parquet(before).select(*cols).join(fresh, [*groups, key], "left_anti")
         fresh = kept.unionByName(fresh)
     ranked = R.rank_within(fresh, groups, key, k, value=value, limit=limit)
-    _replace_table(ranked.select(*groups, F.col("rank").cast("int"), key, value), path)
+    ranked.select(*groups, F.col("rank").cast("int"), key, value).write.mode("overwrite").parquet(_version_path(path, batch_id))
 
 
 def live_top_k(
@@ -191,14 +212,14 @@ def live_top_k(
     counts = requests.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_top_k(spark, batch.withColumn("_all", F.lit(0)), output, ["_all"], key, k)
+        merge_top_k(spark, batch.withColumn("_all", F.lit(0)), output, batch_id, ["_all"], key, k)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now)
 
 
 def read_top_k(spark: SparkSession, output: str, key: str) -> DataFrame:
-    return spark.read.parquet(output).select("rank", key, "count")
+    return read_live_table(spark, output).select("rank", key, "count")
 
 
 def live_site_rankings(
@@ -214,7 +235,7 @@ def live_site_rankings(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_top_k(
-            spark, batch, output, ["tenant", "site", "section"], "name", max(k, pages_k),
+            spark, batch, output, batch_id, ["tenant", "site", "section"], "name", max(k, pages_k),
             value="value", limit=bound,
         )
 
@@ -231,13 +252,13 @@ def live_missing_size_by_status(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select("status", "count")
-        if path_exists(spark, output):
-            old = spark.read.parquet(output).alias("old")
+        if before := _newest_version(spark, output, batch_id):
+            old = spark.read.parquet(before).alias("old")
             # null status is a group of its own, so match it null-safely
             same = F.col("old.status").eqNullSafe(F.col("new.status"))
             old = old.join(fresh.alias("new"), same, "left_anti")
             fresh = old.unionByName(fresh)
-        _replace_table(fresh, output)
+        fresh.write.mode("overwrite").parquet(_version_path(output, batch_id))
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now)

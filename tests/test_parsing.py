@@ -65,6 +65,16 @@ CASES = [
     (f'{AT} "GET /a HTTP/1.0" 2000 5', ["h1 ", T, "/a", 2000, 5], [None, None, None, None, None]),
     # a fractional status token truncates under the lenient compat cast
     (f'{AT} "GET /a HTTP/1.0" 200.5 5', ["h1 ", T, "/a", 200, 5], [None, None, None, None, None]),
+    # requests without a target, with blanks before the protocol, and for a path named like one
+    (f'{AT} "GET HTTP/1.1" 200 5', ["h1 ", T, "", 200, 5], ["h1", T, None, 200, 5]),
+    (f'{AT} "GET /a  HTTP/1.1" 200 5', ["h1 ", T, "/a", 200, 5], ["h1", T, "/a", 200, 5]),
+    (f'{AT} "GET HTTP/x HTTP/1.1" 200 5', ["h1 ", T, "HTTP/x", 200, 5], ["h1", T, "HTTP/x", 200, 5]),
+    # several candidates for a field: the last one counts
+    (
+        f'{AT} [03/Jan/2024:00:00:00 -0100] [x] "GET /a HTTP/1.0" "GET /b HTTP/1.0" 404 "z" 7',
+        ["h1 ", "03/Jan/2024:00:00:00 -0100", "/b", 7, 7],
+        [None, None, None, None, None],
+    ),
     # request cut off mid-way: no closing quote
     (f'{AT} "GET /a HTT', ["h1 ", T, "", None, None], [None, None, None, None, None]),
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from accesslens.operators import rankings
@@ -94,7 +95,14 @@ def test_refresh_only_rewrites_stale_sites(spark, scratch):
     assert written == {"shop ", "shop"}
 
 
-def test_purge_removes_only_exact_sites(spark, scratch):
+@pytest.fixture(params=["static", "dynamic"])
+def overwrite_mode(spark, request):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", request.param)
+    yield request.param
+    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_purge_removes_only_exact_sites(spark, scratch, overwrite_mode):
     lines, site_files = frames(spark)
     store = _store(spark, scratch)
     reporting.run_site_reports(store, lines, site_files)

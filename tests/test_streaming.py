@@ -56,10 +56,24 @@ def test_live_top_files_equals_batch(spark, scratch):
     assert got == _rows(rankings.top_files(parse_access_log(lines), k=3))
 
 
+def test_a_ranking_update_cut_short_leaves_the_version_before(spark, scratch):
+    (out,) = _paths(scratch, "cut")
+
+    def counts(*rows):
+        return spark.createDataFrame([(0, *r) for r in rows], "_all int, path string, count long")
+
+    live.merge_top_k(spark, counts(("/a", 3), ("/b", 2)), out, 0, ["_all"], "path", 2)
+    # A crash while batch 1 was written: files without the success mark.
+    counts(("/x", 99)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch-1")
+    assert _rows(live.read_top_k(spark, out, "path")) == [(1, "/a", 3), (2, "/b", 2)]
+    live.merge_top_k(spark, counts(("/c", 4)), out, 1, ["_all"], "path", 2)
+    assert _rows(live.read_top_k(spark, out, "path")) == [(1, "/c", 4), (2, "/a", 3)]
+
+
 def test_live_missing_size_audit_keeps_one_null_group(spark, scratch):
     out, ckpt = _paths(scratch, "missing", "ckpt")
     lines, _ = _run_waves(spark, scratch, lambda s: live.live_missing_size_by_status(s, out, ckpt))
-    got = _rows(spark.read.parquet(out).select("status", "count"))
+    got = _rows(live.read_live_table(spark, out).select("status", "count"))
     want = _rows(rankings.missing_size_by_status(parse_access_log(lines)))
     assert got == want
     assert sum(1 for status, _ in got if status is None) == 1
@@ -75,7 +89,7 @@ def test_live_site_rankings_equal_batch(spark, scratch):
     holder["site_files"] = frames(spark)[1]
     lines, site_files = _run_waves(spark, scratch, start)
     cols = ["tenant", "site", "section", "rank", "name", "value"]
-    got = _rows(spark.read.parquet(out).select(*cols))
+    got = _rows(live.read_live_table(spark, out).select(*cols))
     want = _rows(rankings.site_rankings(site_requests(lines, site_files)).select(*cols))
     assert got == want
 
