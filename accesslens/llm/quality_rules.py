@@ -81,7 +81,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     """The distance of two histograms, from 0 (alike) to 1; 0 if either is empty."""
     total = lambda x: F.aggregate(x, F.lit(0.0), lambda a, v: a + v)
     part = lambda a, b: F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
-    shares = F.zip_with(p, q, lambda a, b: F.struct((a / total(p)).alias("a"), (b / total(q)).alias("b")))
+    shares = F.zip_with(p, q, lambda a, b: F.struct((a / F.greatest(total(p), F.lit(1.0))).alias("a"), (b / F.greatest(total(q), F.lit(1.0))).alias("b")))
     terms = F.transform(shares, lambda s: (part(s["a"], s["b"]) + part(s["b"], s["a"])) / 2)
     return F.when((total(p) > 0) & (total(q) > 0), F.sqrt(F.greatest(F.lit(0.0), total(terms)))).otherwise(0.0)
 
@@ -117,7 +117,7 @@ def apply_quality_rules(
         F.array(*[F.coalesce(F.sum(F.get("common", F.lit(k))), F.lit(0.0)) for k in range(n_common)]).alias("all_common"),
     )
     base_failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    chance = 1 / F.sqrt("n_words")
+    chance = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
     near = (F.col("class_distance") <= most_class_distance + chance) & (F.col("word_distance") <= most_word_distance + chance)
     return (
         counts.join(references, F.col("lang").eqNullSafe(F.col("_lang")))
