@@ -1,21 +1,31 @@
-"""Token ids of whole texts through a per-worker table of already encoded words.
-
-Encoding a text word by word gives the same ids as encoding it whole when no
-token can cross the cut.  That holds at a single blank between two visible
-characters for byte-level vocabularies, whose tokens take the blank along
-with the word after it, and at every blank for vocabularies that discard
-white space.  Texts with other white space around a blank are encoded whole.
-"""
+"""Token ids of whole texts, and a bounded per-worker table of values of words."""
 
 from __future__ import annotations
 
+import json
 import os
-from array import array
+import unicodedata
 from collections.abc import Callable, Iterable
 from itertools import islice
 
+import numpy as np
+import regex
+import tiktoken
+
 KEPT_WORDS = 300_000
 LONG_WORD = 2_000
+#: How byte-level vocabularies cut texts; possessive, so that long runs need no backtracking.
+BYTE_LEVEL_PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+#: Characters outside scripts whose lower case and composed forms are the same in every Unicode release.
+RARE = regex.compile(r"[^\x00-\u058f\u2000-\u206f\u3000-\u9fff]").search
+
+
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [b for b in range(256) if b not in set(shown)]
+    return [chr(b) if b in set(shown) else chr(256 + hidden.index(b)) for b in range(256)]
 
 
 def load_tokenizer(path: str):
@@ -47,35 +57,56 @@ class WordTable:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without added special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids, without added special tokens.
 
-    def __init__(self, path: str):
-        self._tokenizer = load_tokenizer(path)
-        self._lead = " " if self._ids([" "])[0] else ""
-        self._table = WordTable(self._word_ids)
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    Takes ``tokenizers`` files with byte-level vocabularies, and merges with
+    ``tiktoken``, which gives the same ids in less than half the time.  Where
+    the vocabulary marks word ends, each word is handed over with a line feed
+    at its end; white space never gets into words there, and texts are composed
+    and put in lower case first.
+    """
 
-    def _word_ids(self, words: list[str]) -> list[bytes | None]:
-        """Ids of words that follow a blank; None where the cut at that blank isn't safe."""
-        ids = self._ids([self._lead + w for w in words])
-        if not self._lead:
-            return ids
-        return [None if not w or w[0].isspace() or w[-1].isspace() else i for w, i in zip(words, ids, strict=True)]
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        model, special = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte = {c: b for b, c in enumerate(byte_characters())}
+        end = model.get("end_of_word_suffix")
+        tokens = {}
+        for token, number in model["vocab"].items():
+            if token not in special:
+                closed = bool(end) and token.endswith(end)
+                text = bytes(byte[c] for c in (token.removesuffix(end) if closed else token))
+                if not end or text == b"\n" * (not closed) or b"\n" not in text:
+                    tokens[text + b"\n" * closed] = number
+        # Single bytes first, then closed single bytes, then merges as they were learnt.
+        order = sorted(tokens, key=lambda t: (len(t) > 1, not (end and len(t) == 2 and t.endswith(b"\n")), tokens[t]))
+        self._ids = np.array([tokens[t] for t in order] + list(special.values()), "<u4")
+        ranks = {t: rank for rank, t in enumerate(order)}
+        added = {t: len(order) + k for k, t in enumerate(special)}
+        self._encoding = tiktoken.Encoding("texts", pat_str=r"[^\n]+\n" if end else BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens=added)
+        self._words = None
+        if end:
+            self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
+            self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+            self._normalizer = load_tokenizer(path).normalizer
+
+    def _normalize(self, text: str) -> str:
+        """Composed and in lower case, letter by letter: a sigma at a word's end is like any other."""
+        if RARE(text):
+            return self._normalizer.normalize_str(text)
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+    def _closed_words(self, text: str) -> str:
+        """All words of ``text``, a line feed after each; special strings stand as they are."""
+        parts = self._special.split(text) if "<" in text else [text]
+        for k in range(0, len(parts), 2):
+            words = self._words(self._normalize(parts[k])) if parts[k] else []
+            parts[k] = "\n".join([*words, ""])
+        return "".join(parts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """One string of ids for each text."""
-        cut = [t.split(" ") for t in texts]
-        known = self._table.fill(set().union(*cut))
-        heads = self._ids([c[0] for c in cut]) if self._lead else []
-        out = []
-        for k, words in enumerate(cut):
-            ids = [known[w] for w in words]
-            if self._lead:
-                if ids[0] is not None:
-                    ids[0] = heads[k]
-                if None in ids:
-                    ids = self._ids([texts[k]])
-            out.append(b"".join(ids))
-        return out
+        if self._words:
+            texts = map(self._closed_words, texts)
+        return [self._ids[self._encoding.encode_to_numpy(t, allowed_special="all")].tobytes() for t in texts]

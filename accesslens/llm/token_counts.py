@@ -21,18 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from accesslens.llm.arrays import in_slices
-from accesslens.llm.pieces import WordTable, load_tokenizer
+from accesslens.llm.pieces import WordTable, byte_characters, load_tokenizer
 
 NO_RANK = np.iinfo(np.int64).max
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    return [chr(b) if b in set(shown) else chr(256 + hidden.index(b)) for b in range(256)]
-
-
 class RankMerger:
     """Merges the symbols of many words at once, lowest rank first."""
 

@@ -29,6 +29,9 @@ TEXTS = [
     "\x1c\x1f odd \x85 space here",
     "aaaaaaaaaaaaaaaaaaaaaaaaa" * 20,
     "word " * 3000,
+    " " * 50_000 + "x" * 50_000 + "\n" * 50_000,
+    "ΟΔΟΣ ΣΑΣ. 'S we'LL DON'T’S ǅ Ⅷ½² \ufeffé",
+    "<|endoftext",
 ]
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 SCHEMA = "doc_id long, text string, n_tokens string, length string"
