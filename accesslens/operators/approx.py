@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.operators.sites import site_membership
+
 SITE = ["tenant", "site"]
 
 # Binary logarithm of the distinct-count sketch's size.  At 2^14 its relative standard
@@ -20,17 +22,26 @@ DISTINCT_LOG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_hosts(requests: DataFrame, groups: list[str] | None = None) -> DataFrame:
-    """Estimated distinct non-null hosts per group (default: per site)."""
-    groups = list(groups if groups is not None else SITE)
-    return requests.groupBy(*groups).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("host", F.lit(DISTINCT_LOG_K))).cast("double").alias("n_hosts_est")
+def approx_distinct_hosts(requests: DataFrame, site_files: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Estimated distinct non-null hosts per site, and per column of ``by``.
+
+    Parsed lines are sketched per source file; only the sketches meet the
+    catalog and are merged per site.
+    """
+    per_file = requests.groupBy("source_file", *by).agg(
+        F.hll_sketch_agg("host", F.lit(DISTINCT_LOG_K)).alias("hosts")
+    )
+    merged = F.hll_union_agg("hosts")
+    return (
+        per_file.join(site_membership(site_files), "source_file")
+        .groupBy(*SITE, *by)
+        .agg(F.hll_sketch_estimate(merged).cast("double").alias("n_hosts_est"))
     )
 
 
-def approx_daily_distinct_hosts(requests: DataFrame) -> DataFrame:
+def approx_daily_distinct_hosts(requests: DataFrame, site_files: DataFrame) -> DataFrame:
     """Estimated distinct non-null hosts per site and day (null day its own group)."""
-    return approx_distinct_hosts(requests, [*SITE, "log_date"])
+    return approx_distinct_hosts(requests, site_files, ("log_date",))
 
 
 def approx_size_quantiles(requests: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -11,22 +11,18 @@ from accesslens.operators.requests import parse_access_log
 FIELDS = ["host", "timestamp", "path", "status", "content_size"]
 
 
-def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Lines whose text equals the previous line of the same file.
+def repeats_by_file(lines: DataFrame) -> DataFrame:
+    """Per source_file with any, ``n_repeats``: lines whose text equals the line before.
 
     An equi-join of each line with its predecessor on (source_file, line_no)
     rather than a per-file window, so a very large file is spread over many
-    tasks instead of one.
+    tasks instead of one.  Texts are compared by 96 bits of hashes, so that no
+    text is shuffled.
     """
-    prev = lines.select(
-        "source_file",
-        (F.col("line_no") + 1).alias("line_no"),
-        F.col("line").alias("_prev_line"),
-    )
-    return (
-        lines.join(prev, ["source_file", "line_no"])
-        .where(F.col("line") == F.col("_prev_line"))
-        .drop("_prev_line")
+    marks = lines.select("source_file", "line_no", F.xxhash64("line").alias("_a"), F.hash("line").alias("_b"))
+    before = marks.withColumn("line_no", F.col("line_no") + 1)
+    return marks.join(before, ["source_file", "line_no", "_a", "_b"]).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_repeats")
     )
 
 
@@ -41,10 +37,7 @@ def parse_quality(lines: DataFrame) -> DataFrame:
         F.count(F.when(parsing.blank_line(F.col("line")), 1)).alias("n_blank"),
         F.count(F.when(F.col("parse_ok") & F.col("event_time").isNull(), 1)).alias("n_bad_time"),
     )
-    repeats = repeated_lines(lines.select("source_file", "line_no", "line")).groupBy(
-        "source_file"
-    ).agg(F.count(F.lit(1)).alias("n_repeats"))
-    return base.join(repeats, "source_file", "left").select(
+    return base.join(repeats_by_file(lines), "source_file", "left").select(
         "source_file", "n_lines", "n_parsed", "n_blank", "n_bad_time",
         F.coalesce("n_repeats", F.lit(0)).cast("bigint").alias("n_repeats"),
     )

@@ -6,7 +6,7 @@ so callers choose what to keep and Catalyst prunes the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions import parsing
@@ -87,6 +87,11 @@ def is_error(status) -> "F.Column":
     return F.coalesce(status.between(400, 599), F.lit(False))
 
 
+def total_size(size: Column) -> Column:
+    """Sum of sizes as bigint: 0 if there are none, null if the total does not fit a bigint."""
+    return F.coalesce(F.sum(size.cast("decimal(38,0)")), F.lit(0)).try_cast("bigint")
+
+
 def error_requests(requests: DataFrame) -> DataFrame:
     """Requests that ended with status 400 to 599."""
     return requests.where(F.col("status").between(400, 599))

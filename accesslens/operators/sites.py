@@ -140,26 +140,20 @@ def site_name_collisions(site_files: DataFrame) -> DataFrame:
     )
 
 
-def site_inventory(requests: DataFrame) -> DataFrame:
+def site_inventory(requests: DataFrame, site_files: DataFrame) -> DataFrame:
     """Each site's loaded files with line counts and time span.
 
-    ``requests`` are site-tagged parsed rows (see :func:`site_requests`).
+    ``requests`` are parsed lines with their source_file; they are counted per
+    file before the catalog joins in.
     """
-    return requests.groupBy("tenant", "site", "source_file").agg(
+    per_file = requests.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("parse_ok"), 1)).alias("n_parsed"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
     )
-
-
-def site_line_counts(lines: DataFrame, site_files: DataFrame) -> DataFrame:
-    """Lines per (tenant, site), counted per file first so the join carries one row per file."""
-    per_file = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_file.join(site_membership(site_files), "source_file")
-        .groupBy("tenant", "site")
-        .agg(F.sum("_n").alias("n_lines"))
+    return per_file.join(site_membership(site_files), "source_file").select(
+        "tenant", "site", "source_file", "n_lines", "n_parsed", "first_time", "last_time"
     )
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.operators.requests import total_size
 from accesslens.plans.store import REQUESTS_SCHEMA
 
 
@@ -42,5 +43,5 @@ def archive_summary(spark: SparkSession, path: str) -> DataFrame:
     return read_archive(spark, path).groupBy("tenant", "site", "log_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("source_file").alias("n_files"),
-        F.coalesce(F.sum("content_size"), F.lit(0)).cast("bigint").alias("bytes_sum"),
+        total_size(F.col("content_size")).alias("bytes_sum"),
     )

@@ -225,7 +225,8 @@ def tenant_logs_job(spark, tables_dir):
 
 
 def site_inventory_job(spark, tables_dir):
-    return sites.site_inventory(_site_requests(spark, tables_dir))
+    site_files = Tables(spark, tables_dir).site_files
+    return sites.site_inventory(_file_requests(spark, tables_dir), site_files)
 
 
 def site_catalog_job(spark, tables_dir):
@@ -362,7 +363,7 @@ def _file_requests(spark, tables_dir) -> DataFrame:
     """Parsed lines with source_file and log_date, before any catalog join."""
     require_utc(spark)
     lines = Tables(spark, tables_dir).log_lines
-    return with_log_date(parse_access_log(lines.select("source_file", "line")))
+    return with_log_date(parse_access_log(lines.select("source_file", "received_at", "line")))
 
 
 def status_by_site_job(spark, tables_dir):
@@ -407,19 +408,23 @@ def referer_rankings_job(spark, tables_dir):
 
 
 def top_error_paths_job(spark, tables_dir):
-    return traffic.top_error_paths(_site_requests(spark, tables_dir))
+    site_files = Tables(spark, tables_dir).site_files
+    return traffic.top_error_paths_from_files(_file_requests(spark, tables_dir), site_files)
 
 
 def late_data_days_job(spark, tables_dir):
-    return traffic.late_data_days(_site_requests(spark, tables_dir))
+    site_files = Tables(spark, tables_dir).site_files
+    return traffic.late_data_days_from_files(_file_requests(spark, tables_dir), site_files)
 
 
 def approx_distinct_hosts_job(spark, tables_dir):
-    return approx.approx_distinct_hosts(_site_requests(spark, tables_dir))
+    site_files = Tables(spark, tables_dir).site_files
+    return approx.approx_distinct_hosts(_file_requests(spark, tables_dir), site_files)
 
 
 def approx_daily_distinct_hosts_job(spark, tables_dir):
-    return approx.approx_daily_distinct_hosts(_site_requests(spark, tables_dir))
+    site_files = Tables(spark, tables_dir).site_files
+    return approx.approx_daily_distinct_hosts(_file_requests(spark, tables_dir), site_files)
 
 
 def approx_heavy_paths_job(spark, tables_dir):

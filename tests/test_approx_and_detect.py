@@ -11,7 +11,7 @@ import math
 import duckdb
 import pytest
 
-from accesslens.operators import detect
+from accesslens.operators import detect, quality, traffic
 from accesslens.operators.requests import parse_access_log, with_log_date
 from accesslens.plans import duckdb_sql, jobs
 
@@ -116,3 +116,24 @@ def test_traffic_anomaly_flags_a_spike(spark):
         lines += [_line(f"h{i}.example", t0 + dt.timedelta(hours=h, seconds=i), "/", 200) for i in range(n)]
     flags = detect.traffic_anomaly_flags(_requests(spark, lines)).collect()
     assert [(r["hour"], r["traffic_anomaly"]) for r in flags] == [(t0 + dt.timedelta(hours=30), True)]
+
+
+# -- summaries counted per file, with expected rows worked out by hand --------------------------
+def test_totals_beyond_a_bigint_are_null(spark):
+    """Two made-up junk lines claim the largest size there is; other days keep their totals."""
+    huge = '9.example - - [02/Mar/2025:08:00:00 +0000] "GET /a HTTP/1.1" 200 9223372036854775807'
+    small = '9.example - - [03/Mar/2025:08:00:00 +0000] "GET /a HTTP/1.1" 200 7'
+    requests = _requests(spark, [huge, huge, small])
+    files = requests.select("tenant", "site", "source_file")
+    want = {dt.date(2025, 3, 2): None, dt.date(2025, 3, 3): 7}
+    for found in (traffic.daily_site_traffic(requests), traffic.daily_site_traffic_from_files(requests.drop("tenant", "site"), files)):
+        assert {r["log_date"]: r["bytes"] for r in found.collect()} == want
+
+
+def test_parse_quality_counts_repeats_of_the_line_before(spark):
+    good = '9.example - - [02/Mar/2025:08:00:00 +0000] "GET /a HTTP/1.1" 200 7'
+    bad_time = good.replace("02/Mar", "31/Feb")
+    texts = [("a", t) for t in (good, good, "", "", bad_time, "junk", good)] + [("b", good)]
+    lines = spark.createDataFrame([(f, k, t) for k, (f, t) in enumerate(texts, 1)], "source_file string, line_no int, line string")
+    rows = {r["source_file"]: tuple(r)[1:] for r in quality.parse_quality(lines).collect()}
+    assert rows == {"a": (7, 4, 2, 1, 2), "b": (1, 1, 0, 0, 0)}
