@@ -3,6 +3,8 @@
 Every language has two reference histograms, summed over all its documents: of
 character classes, and of common words.  A document whose histograms lie too far
 from them, by Jensen-Shannon distance, is not ordinary prose of its language.
+Junk is part of these sums too and draws the character classes towards itself, so
+the documents that pass are held against the classes of each other once more.
 """
 
 from __future__ import annotations
@@ -90,17 +92,21 @@ def apply_quality_rules(
     documents: DataFrame,
     least_words: int = 10,
     most_repeated: int = 20,
-    judged_from: int = 50,
+    judged_from: int = 30,
     most_class_distance: float = 0.25,
     most_word_distance: float = 0.2,
+    most_usual_distance: float = 0.12,
 ) -> DataFrame:
     """Counts and a verdict for every document row.
 
     ``base_failed``: fewer than ``least_words`` words, or more than
     ``most_repeated`` percent of them in repeated five-word windows.  ``kept``
     also asks that both histograms lie within their distance of the language's
-    references, plus 1 / sqrt(words), since short texts differ by chance; texts of fewer than ``judged_from`` words are too short for that
-    and pass.  Null texts have no words.  A null language is one of its own.
+    references, plus 1 / sqrt(words), since short texts differ by chance, and
+    the character classes within ``most_usual_distance`` plus 1.5 / sqrt(characters)
+    of those summed over the documents that meet all of this.  Texts of fewer
+    than ``judged_from`` words are too short for distances and pass.  Null texts
+    have no words.  A null language is one of its own.
     Returns ``doc_id``, the counts, both distances, ``base_failed`` and ``kept``.
     The counts are stored once under the session's shared folder.
     """
@@ -119,13 +125,22 @@ def apply_quality_rules(
     base_failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     chance = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
     near = (F.col("class_distance") <= most_class_distance + chance) & (F.col("word_distance") <= most_word_distance + chance)
-    return (
+    measured = (
         counts.join(references, F.col("lang").eqNullSafe(F.col("_lang")))
         .withColumn("class_distance", jensen_shannon(F.col("classes"), F.col("all_classes")))
         .withColumn("word_distance", F.when(F.size("common") > 0, jensen_shannon(F.col("common"), F.col("all_common"))).otherwise(0.0))
         .withColumn("base_failed", base_failed)
+        .withColumn("near", near)
+    )
+    usual = measured.groupBy(F.col("lang").alias("_usual_lang")).agg(
+        F.array(*[F.coalesce(F.sum(F.when(F.col("near") & ~F.col("base_failed"), F.get("classes", F.lit(k)))), F.lit(0.0)) for k in range(n_classes)]).alias("usual_classes")
+    )
+    usual_limit = most_usual_distance + 1.5 / F.sqrt(F.greatest("word_chars", F.lit(1)))
+    return (
+        measured.join(usual, F.col("lang").eqNullSafe(F.col("_usual_lang")))
+        .withColumn("near", F.col("near") & (jensen_shannon(F.col("classes"), F.col("usual_classes")) <= usual_limit))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "base_failed",
-            (~F.col("base_failed") & ((F.col("n_words") < judged_from) | near)).alias("kept"),
+            (~F.col("base_failed") & ((F.col("n_words") < judged_from) | F.col("near"))).alias("kept"),
         )
     )

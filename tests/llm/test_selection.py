@@ -67,6 +67,14 @@ def test_rule_counts_and_verdicts(documents):
         assert not (row.base_failed and row.kept)
 
 
+def test_texts_full_of_symbols_are_dropped(spark):
+    """Prose and made-up tables of words between bars, of all lengths, a tenth of them tables."""
+    rng = np.random.default_rng(4)
+    texts = [prose(rng, 40 + k) if k % 10 else prose(rng, 40 + k).replace(" ", " | ") for k in range(300)]
+    rows = apply_quality_rules(spark.createDataFrame([(k, t, "en", None, None) for k, t in enumerate(texts)], SCHEMA), most_repeated=100).collect()
+    assert {r.doc_id for r in rows if not r.kept} == set(range(0, 300, 10))
+
+
 def test_mix_comes_near_its_targets(documents):
     sizes = {r.doc_id: (r.source, len((r.text or "").encode().split())) for r in documents.collect()}
     rows = mix_sources(documents).collect()
