@@ -52,17 +52,18 @@ def _names(attributes: str) -> tuple[set[str], set[str]]:
 class _Open:
     """An element that is still open: its tag, the parts of its subtree, and where its blocks begin."""
 
-    __slots__ = ("tag", "parts", "first", "dropped", "article")
+    __slots__ = ("tag", "parts", "first", "dropped", "article", "around")
 
     def __init__(self, tag: str, first: int, dropped: bool, article: bool):
         self.tag, self.parts, self.first, self.dropped, self.article = tag, [], first, dropped, article
+        self.around = False  # whether an article lies inside
 
 
 def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> tuple[list[str], set[int]]:
     """The text blocks of a page, and a hash for each block-level subtree outside its article.
 
-    Subtrees whose hash is in ``template`` lose their text.  Where a page marks
-    an article that has text, only that counts.
+    Subtrees whose hash is in ``template`` lose their text, unless they hold the
+    article.  Where a page marks an article that has text, only that counts.
     """
     blocks: list[tuple[bool, str]] = []
     hashes: set[int] = set()
@@ -80,16 +81,16 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
         top = stack.pop()
         digest = blake2b("\x00".join([top.tag, *top.parts]).encode("utf-8", "replace"), digest_size=8).digest()
         stack[-1].parts.append(digest.hex())
+        stack[-1].around |= top.around or bool(top.article)
         if not top.article and top.tag not in INLINE and top.tag not in ("html", "body"):
             number = int.from_bytes(digest, "little", signed=True)
             hashes.add(number)
-            if number in template:
+            if number in template and not top.around:
                 del blocks[top.first :]
 
     def add(piece: str) -> None:
         if piece:
-            if not stack[-1].article:
-                stack[-1].parts.append(" ".join(piece.split()))
+            stack[-1].parts.append(" ".join(piece.split()))
             if not stack[-1].dropped:
                 text.append(piece)
 

@@ -131,6 +131,19 @@ def test_templates_are_what_a_host_repeats(spark):
     assert found[8] == "Slogan of the site\nStory 8" and found[9] == "" and found[10] == ""
 
 
+def page_texts(spark, bodies: list[str]) -> list[str]:
+    """The texts of made-up pages of one host."""
+    rows = [(k, f"http://a.example/{k}", f"<body>{body}</body>") for k, body in enumerate(bodies)]
+    return [r.text for r in extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_a_wrapper_around_the_article_is_no_template(spark):
+    wrapped = "<div class=page><header>Site</header><article><h1>Title {0}</h1><p>Story {0}</p></article></div>"
+    assert page_texts(spark, [wrapped.format(k) for k in range(8)]) == [f"Title {k}\nStory {k}" for k in range(8)]
+    page, inside = wrapped.format(1), "<h1>Title 1</h1><p>Story 1</p>"
+    assert read_page(page, read_page(page)[1] - read_page(inside)[1])[0] == ["Title 1", "Story 1"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert apply_quality_rules(none).count() == mix_sources(none).count() == 0
