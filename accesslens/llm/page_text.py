@@ -60,10 +60,10 @@ class _Open:
 
 
 def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> tuple[list[str], set[int]]:
-    """The text blocks of a page, and a hash for each block-level subtree outside its article.
+    """The text blocks of a page, and a hash for each of its block-level subtrees.
 
-    Subtrees whose hash is in ``template`` lose their text, unless they hold the
-    article.  Where a page marks an article that has text, only that counts.
+    Subtrees whose hash is in ``template`` lose their text, unless they are or hold
+    the article.  Where a page marks an article that has text, only that counts.
     """
     blocks: list[tuple[bool, str]] = []
     hashes: set[int] = set()
@@ -81,11 +81,11 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
         top = stack.pop()
         digest = blake2b("\x00".join([top.tag, *top.parts]).encode("utf-8", "replace"), digest_size=8).digest()
         stack[-1].parts.append(digest.hex())
-        stack[-1].around |= top.around or bool(top.article)
-        if not top.article and top.tag not in INLINE and top.tag not in ("html", "body"):
+        stack[-1].around |= top.around or top.article > stack[-1].article
+        if top.tag not in INLINE and top.tag not in ("html", "body"):
             number = int.from_bytes(digest, "little", signed=True)
             hashes.add(number)
-            if number in template and not top.around:
+            if number in template and not top.around and top.article <= stack[-1].article:
                 del blocks[top.first :]
 
     def add(piece: str) -> None:
@@ -137,16 +137,23 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
 def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float = 0.2) -> DataFrame:
     """For every host the subtrees on at least ``least_pages`` and ``least_share`` of its pages.
 
+    Pages with the same text count as one, so that copies of a page do not turn
+    its article into a template.
     Returns ``host`` and ``template``, an array of hashes.  A host's array has at
     most (subtrees a page) / ``least_share`` entries, however many pages it has.
     """
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_slices(whole, 1)):
-            found = [sorted(read_page(h or "")[1]) for h in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["host", "subtrees"])
+            found = [read_page(h or "") for h in batch.column(1).to_pylist()]
+            contents = [blake2b("\n".join(blocks).encode("utf-8", "replace"), digest_size=16).digest() for blocks, _ in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(contents, pa.binary()), pa.array([sorted(hashes) for _, hashes in found], pa.list_(pa.int64()))],
+                ["host", "content", "subtrees"],
+            )
 
-    found = pages.select("host", "html").filter("host is not null").mapInArrow(subtrees, "host string, subtrees array<long>")
+    found = pages.select("host", "html").filter("host is not null").mapInArrow(subtrees, "host string, content binary, subtrees array<long>")
+    found = found.dropDuplicates(["host", "content"])
     # A null subtree stands for the page itself.
     counts = found.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "subtrees")).alias("subtree")).groupBy("host", "subtree").count()
     often = counts.filter(F.col("subtree").isNull() | (F.col("count") >= least_pages))

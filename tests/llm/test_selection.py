@@ -144,6 +144,13 @@ def test_a_wrapper_around_the_article_is_no_template(spark):
     assert read_page(page, read_page(page)[1] - read_page(inside)[1])[0] == ["Title 1", "Story 1"]
 
 
+def test_site_boxes_inside_articles_go_and_copies_stay(spark):
+    inside = "<main><p>Story {0}</p><div class=x1><p>Join our club</p></div><p>End of {0}</p></main>"
+    assert page_texts(spark, [inside.format(k) for k in range(8)]) == [f"Story {k}\nEnd of {k}" for k in range(8)]
+    copies = page_texts(spark, ["<article><p>Told often</p><p>The end</p></article>"] * 8 + [f"<article><p>Story {k}</p></article>" for k in range(8)])
+    assert copies == ["Told often\nThe end"] * 8 + [f"Story {k}" for k in range(8)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert apply_quality_rules(none).count() == mix_sources(none).count() == 0
