@@ -26,27 +26,38 @@ MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-NAMED = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+NAMED = re.compile(r"(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
-ARTICLE = {"article", "main", "articlebody"}
-#: Elements, roles and words of class or id that never hold the article's text.
-DROPPED_TAGS = set("head nav footer aside form menu dialog button select object audio video canvas".split())
-DROPPED_ROLES = set("navigation banner contentinfo complementary search form dialog alert".split())
-DROPPED_WORDS = set(
+#: Elements, roles and whole names of class or id that never hold the article's text.
+DROPPED_TAGS = set("head nav footer aside menu dialog button select object audio video canvas".split())
+DROPPED_ROLES = set("navigation banner contentinfo complementary search dialog alert".split())
+DROPPED_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices "
     "newsletter subscribe subscription signup login popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination "
-    "footer comment comments disqus replies related recommended share sharing social".split()
+    "footer comment comments disqus replies related recommended share sharing social "
+    "ad-banner ad-container ad-slot ad-unit cookie-banner cookie-bar cookie-consent cookie-notice newsletter-signup main-menu main-nav site-nav "
+    "nav-menu site-footer page-footer comment-list comments-area comment-body comment-form related-articles related-posts share-buttons "
+    "share-links social-links social-share".split()
 )
+#: Names that are dropped outside articles only.
+HEADERS = {"header", "site-header"}
+#: What a text is part of: nothing marked, an article inside a dropped element, the main part of the page, or an article.
+UNMARKED, HIDDEN, MAIN, ARTICLE = range(4)
+#: How an element is dropped: an article inside it may still count, or not.
+UNLESS_ARTICLE, WHOLLY = 1, 2
 
 
 def _names(attributes: str) -> tuple[set[str], set[str]]:
-    """Roles (with ``itemprop``) and the words of class and id."""
-    roles, words = set(), set()
+    """Roles (with ``itemprop``) and the names of class and id, in lower case."""
+    roles, names = set(), set()
     for kind, *values in NAMED.findall(attributes):
         value = "".join(values).lower()
-        (roles if kind.lower() in ("role", "itemprop") else words).update(re.findall(r"[a-z]+", value))
-    return roles, words
+        if kind.lower() in ("role", "itemprop"):
+            roles.update(value.split())
+        else:
+            names.update(value.replace("_", "-").split())
+    return roles, names
 
 
 class _Open:
@@ -54,7 +65,7 @@ class _Open:
 
     __slots__ = ("tag", "parts", "first", "dropped", "article", "around")
 
-    def __init__(self, tag: str, first: int, dropped: bool, article: bool):
+    def __init__(self, tag: str, first: int, dropped: int, article: int):
         self.tag, self.parts, self.first, self.dropped, self.article = tag, [], first, dropped, article
         self.around = False  # whether an article lies inside
 
@@ -63,11 +74,13 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
     """The text blocks of a page, and a hash for each of its block-level subtrees.
 
     Subtrees whose hash is in ``template`` lose their text, unless they are or hold
-    the article.  Where a page marks an article that has text, only that counts.
+    the article.  Where a page marks an article that has text, only that counts.  An
+    article inside an element with a dropped name counts if there is no other,
+    and beside a main part that has less text.
     """
-    blocks: list[tuple[bool, str]] = []
+    blocks: list[tuple[int, str]] = []
     hashes: set[int] = set()
-    stack = [_Open("", 0, False, False)]
+    stack = [_Open("", 0, 0, UNMARKED)]
     text: list[str] = []
 
     def flush() -> None:
@@ -120,18 +133,31 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
                 close()
         elif tag in ("p", "li", "tr", "td", "th", "dd", "dt", "option") and stack[-1].tag == tag:
             close()
-        roles, words = _names(attributes) if "=" in attributes else (set(), set())
+        roles, names = _names(attributes) if "=" in attributes else (set(), set())
         top = stack[-1]
-        dropped = top.dropped or tag in DROPPED_TAGS or bool(roles & DROPPED_ROLES) or bool(words & DROPPED_WORDS) and tag != "body"
-        dropped |= not top.article and (tag == "header" or "header" in words)
-        article = top.article or not dropped and (tag in ARTICLE or bool(roles & ARTICLE))
+        dropped, article = top.dropped, top.article
+        if tag in DROPPED_TAGS or roles & DROPPED_ROLES:
+            dropped = WHOLLY
+        elif tag == "form" or "form" in roles or names & DROPPED_NAMES and tag not in ("html", "body") or not article and (tag == "header" or names & HEADERS):
+            dropped = max(dropped, UNLESS_ARTICLE)
+        marked = ARTICLE if tag == "article" or roles & {"article", "articlebody"} else MAIN if tag == "main" or "main" in roles else UNMARKED
+        if marked and dropped == UNLESS_ARTICLE:
+            dropped, article = 0, HIDDEN
+        elif not dropped and article != HIDDEN:
+            article = max(article, marked)
         stack.append(_Open(tag, len(blocks), dropped, article))
     add(html[at:])
     while len(stack) > 1:
         close()
     flush()
-    marked = [line for article, line in blocks if article]
-    return marked or [line for _, line in blocks], hashes
+    sizes = [0] * 4
+    for article, line in blocks:
+        sizes[article] += len(line)
+    if sizes[ARTICLE] or sizes[MAIN] > sizes[HIDDEN]:
+        least = MAIN
+    else:
+        least = HIDDEN if sizes[MAIN] else UNMARKED
+    return [line for article, line in blocks if article >= least], hashes
 
 
 def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float = 0.2) -> DataFrame:

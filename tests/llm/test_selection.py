@@ -151,6 +151,13 @@ def test_site_boxes_inside_articles_go_and_copies_stay(spark):
     assert copies == ["Told often\nThe end"] * 8 + [f"Story {k}" for k in range(8)]
 
 
+def test_names_drop_no_article():
+    for name in ("content has-sidebar", "no-sidebar", "with-comments", "sidebar"):
+        assert read_page(f'<body><div class="{name}"><article><p class="share-price">Up 3 %</p></article><p>Other</p></div>')[0] == ["Up 3 %"]
+    assert read_page("<body><form><main><h1>Title</h1><div id=promo><article>A long story</article></div></main></form>")[0] == ["Title", "A long story"]
+    assert read_page("<body><article>Story</article><div class=related><article>A much longer teaser</article></div>")[0] == ["Story"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert apply_quality_rules(none).count() == mix_sources(none).count() == 0
