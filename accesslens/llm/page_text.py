@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.arrays import in_slices
+from accesslens.session import fresh_dir
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -166,7 +167,9 @@ def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float =
     Pages with the same text count as one, so that copies of a page do not turn
     its article into a template.
     Returns ``host`` and ``template``, an array of hashes.  A host's array has at
-    most (subtrees a page) / ``least_share`` entries, however many pages it has.
+    most (subtrees a page) / ``least_share`` entries, however many pages it has;
+    rarer subtrees are left out before it is built.  The counts are stored once
+    under the session's shared folder.
     """
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +185,12 @@ def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float =
     found = found.dropDuplicates(["host", "content"])
     # A null subtree stands for the page itself.
     counts = found.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "subtrees")).alias("subtree")).groupBy("host", "subtree").count()
-    often = counts.filter(F.col("subtree").isNull() | (F.col("count") >= least_pages))
-    return (
-        often.groupBy("host")
-        .agg(F.max(F.when(F.col("subtree").isNull(), F.col("count"))).alias("pages"), F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("subtree", "count"))).alias("found"))
-        .select("host", F.transform(F.filter("found", lambda x: x["count"] >= least_share * F.col("pages")), lambda x: x["subtree"]).alias("template"))
-        .filter(F.size("template") > 0)
-    )
+    path = fresh_dir(pages.sparkSession, "subtree-counts")
+    counts.filter(F.col("subtree").isNull() | (F.col("count") >= least_pages)).write.parquet(path)
+    often = pages.sparkSession.read.schema("host string, subtree long, count long").parquet(path)
+    totals = often.filter("subtree is null").select("host", F.col("count").alias("pages"))
+    shared = often.filter("subtree is not null").join(totals, "host").filter(F.col("count") >= least_share * F.col("pages"))
+    return shared.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 
 def extract_page_text(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.mixing import apportion, draw_mix, mix_sources
 from accesslens.llm.neighbours import nearest_neighbours
-from accesslens.llm.page_text import extract_page_text, read_page
+from accesslens.llm.page_text import extract_page_text, read_page, site_templates
 from accesslens.llm.quality_model import fit_quality_model, held_out, score_quality
 from accesslens.llm.quality_rules import apply_quality_rules
 
@@ -158,6 +158,16 @@ def test_names_drop_no_article():
     assert read_page("<body><article>Story</article><div class=related><article>A much longer teaser</article></div>")[0] == ["Story"]
 
 
+def test_rare_subtrees_are_left_out_before_they_are_gathered(spark):
+    """40 pages, each pair of five sharing a box of its own: 8 boxes on 5 pages each, none on a fifth of all."""
+    rows = [("a.example", f"<body><div>Box {k // 5}</div><div>Everywhere</div><p>Story {k}</p></body>") for k in range(40)]
+    found = site_templates(spark.createDataFrame(rows, "host string, html string"))
+    assert [len(r.template) for r in found.collect()] == [1]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("Join")
+    assert "filter(" not in plan
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert apply_quality_rules(none).count() == mix_sources(none).count() == 0
