@@ -10,8 +10,12 @@ matching stretches wherever they are.
 
 1. First digit: the shared ``FIRST`` bytes.  A stretch alone with them is unique.
 2. Second digit: all bytes of the stretch.  Equal stretches repeat throughout.
-3. Stretches equal in the first digit alone lie at the rim of a repeat.  Their
-   bytes are fetched, and every ``WIDTH``-byte string in them is compared.
+3. Stretches equal in the first digit alone lie at the rim of a repeat.  Every
+   ``WIDTH``-byte string in them is then dealt out by its own hash and compared.
+
+However many texts share a passage, each task sends a few stretches or strings
+with the same digits to one place: what it finds repeated itself is settled, and
+stretches whose first digit it sees with several second ones go on to step 3.
 """
 
 from __future__ import annotations
@@ -32,9 +36,12 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 #: One stretch: its first digit, the rest of it, its text, where its strings start,
 #: how many there are, where the shared bytes lie from there, and its role.
 STRETCH = np.dtype([("first", "<u8"), ("rest", "<u4"), ("text", "<i8"), ("start", "<u4"), ("n", "u1"), ("shared", "u1"), ("role", "u1")])
-PLAIN, KNOWN, MANY = 0, 1, 2  # KNOWN: surely repeated.  MANY: stands for several equal ones
+#: KNOWN: surely repeated.  MANY: stands for several equal ones.  RIM_KNOWN: surely at a rim.
+PLAIN, KNOWN, MANY, RIM_KNOWN = range(4)
 SPAN = np.dtype([("start", "<u4"), ("n", "<u4")])
 RIM = np.dtype([("start", "<u4"), ("n", "u1"), ("shared", "u1"), ("first", "<u8")])
+#: One string of a stretch at a rim, with the fields of STRETCH that it needs.
+STRING = np.dtype([(k, STRETCH[k]) for k in ("first", "rest", "text", "start", "role")])
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -112,7 +119,11 @@ def _once(rows: np.ndarray) -> np.ndarray:
 
 
 def gathered(rows: np.ndarray) -> np.ndarray:
-    """Equal stretches of one task become KNOWN, and one MANY speaks for them to other tasks."""
+    """Equal stretches of one task become KNOWN, and one MANY speaks for them to other tasks.
+
+    Of different stretches with one first digit, two tell other tasks that it has
+    several; the others become RIM_KNOWN.
+    """
     if not len(rows):
         return rows
     order, new = _groups(rows, "rest", "first")
@@ -121,14 +132,18 @@ def gathered(rows: np.ndarray) -> np.ndarray:
     spokesmen = rows[starts[several]]
     rows["role"][np.repeat(several, np.diff(np.append(starts, len(rows))))] = KNOWN
     spokesmen["role"] = MANY
-    return np.concatenate([_once(rows), spokesmen])
+    sent = np.concatenate([rows[rows["role"] == PLAIN], spokesmen])
+    sent = sent[np.lexsort([sent["rest"], sent["first"]])]
+    sent["role"][2:][sent["first"][2:] == sent["first"][:-2]] = RIM_KNOWN
+    return np.concatenate([_once(rows[rows["role"] == KNOWN]), sent])
 
 
 def sorted_out(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of stretches with all partners beside them: those that repeat, and those at a rim with their partners."""
-    known, rows = rows[rows["role"] == KNOWN], rows[rows["role"] != KNOWN]
+    known, rims = rows[rows["role"] == KNOWN], rows[rows["role"] == RIM_KNOWN]
+    rows = rows[(rows["role"] == PLAIN) | (rows["role"] == MANY)]
     if not len(rows):
-        return _once(known), rows
+        return _once(known), _once(rims)
     order, new = _groups(rows, "rest", "first")
     rows = rows[order]
     weight = 1 + (rows["role"] == MANY)
@@ -136,12 +151,10 @@ def sorted_out(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(np.append(starts, len(rows)))
     repeated = np.repeat(np.add.reduceat(weight, starts) > 1, sizes)
     first = rows["first"]
-    new_first = np.r_[True, first[1:] != first[:-1]]
-    group = np.cumsum(new_first) - 1
+    group = np.cumsum(np.r_[True, first[1:] != first[:-1]]) - 1
     n_classes = np.bincount(group, new)  # different second digits under one first digit
-    alone = np.bincount(group, ~repeated) > 0
-    rim = (n_classes > 1)[group] & alone[group] & (~repeated | new)
-    return _once(np.concatenate([known, rows[repeated & (rows["role"] != MANY)]])), _once(rows[rim])
+    rim = (n_classes > 1)[group] & (~repeated | new)
+    return _once(np.concatenate([known, rows[repeated & (rows["role"] != MANY)]])), _once(np.concatenate([rims, rows[rim]]))
 
 
 def _by_text(rows: np.ndarray, kind: np.dtype) -> Iterator[tuple[int, bytes]]:
@@ -151,34 +164,37 @@ def _by_text(rows: np.ndarray, kind: np.dtype) -> Iterator[tuple[int, bytes]]:
         texts = rows["text"][order]
         packed = np.zeros(len(rows), kind)
         for name in kind.names:
-            packed[name] = rows[name][order]
+            packed[name] = rows[name][order] if name in rows.dtype.names else 1
         cuts = np.flatnonzero(np.r_[True, texts[1:] != texts[:-1], True])
         for a, b in zip(cuts, cuts[1:], strict=False):
             yield int(texts[a]), packed[a:b].tobytes()
 
 
-def repeated_in(parts: list[bytes], texts: np.ndarray, rims: np.ndarray) -> np.ndarray:
-    """Of rim stretches, given with their bytes, the runs of strings that occur twice or more."""
-    data = np.frombuffer(b"".join(parts), np.uint8)
+def strings_at(data: np.ndarray, begins: np.ndarray, texts: np.ndarray, rims: np.ndarray) -> np.ndarray:
+    """Every string of some stretches at rims; their texts have the keys ``texts`` and begin at ``begins`` in ``data``."""
     n = rims["n"].astype(np.int64)
-    begins = np.cumsum(n + WIDTH - 1) - (n + WIDTH - 1)
     of = np.repeat(np.arange(len(rims)), n)
     within = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-    digits = _hashes(_hashes_of_64(data), begins[of] + within)
+    out = np.zeros(len(of), STRING)
+    out["text"], out["start"] = texts[of], rims["start"][of] + within
+    out["first"] = _hashes(_hashes_of_64(data), begins[of] + out["start"])
     place = rims["shared"][of].astype(np.int64) - within  # from the string to the shared bytes
-    keys = np.zeros(len(of), [("a", "<u8"), ("b", "<u8")])
-    keys["a"], keys["b"] = rims["first"][of] + place.astype(np.uint64), digits
-    order, new = _groups(keys, "b", "a")
-    sizes = np.diff(np.append(np.flatnonzero(new), len(of)))
-    twice = np.zeros(len(of), bool)
-    twice[order] = np.repeat(sizes > 1, sizes)
-    begin = np.flatnonzero(twice & ~np.r_[False, twice[:-1] & (of[1:] == of[:-1])])
-    end = np.flatnonzero(twice & ~np.r_[twice[1:] & (of[1:] == of[:-1]), False])
-    out = np.zeros(len(begin), [("text", "<i8"), *((k, SPAN[k]) for k in SPAN.names)])
-    out["text"], out["start"], out["n"] = texts[of[begin]], rims["start"][of[begin]] + within[begin], end - begin + 1
+    out["rest"] = mixed(rims["first"][of] + place.astype(np.uint64)) >> np.uint64(32)
     return out
 
 
+def _dealt(rows: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """The rows for each bucket, as bytes."""
+    # What is known already may go anywhere; texts spread it.
+    settled = (rows["role"] == KNOWN) | (rows["role"] == RIM_KNOWN)
+    to = np.where(settled, rows["text"].astype("<u8"), rows["first"]) % np.uint64(buckets)
+    order = np.argsort(to, kind="stable")
+    rows, to = rows[order], to[order]
+    cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1], True]) if len(rows) else []
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        yield int(to[a]), rows[a:b].tobytes()
+
+
 def _text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
@@ -192,7 +208,7 @@ def repeated_spans(documents: DataFrame, bucket_bytes: int = 32 << 20) -> DataFr
     """Where every text repeats: ``text_key`` and ``spans``, arrays of (start, number of strings) as bytes.
 
     Equal texts share a row.  The stretches are dealt to buckets by their first
-    digit, one for about ``bucket_bytes`` of text.
+    digit, one for about ``bucket_bytes`` of text, and the strings at rims by their hash.
     """
     spark = documents.sparkSession
     texts = documents.select(_text_key(F.col("text")).alias("text_key"), "text").filter(F.octet_length("text") >= WIDTH)
@@ -203,13 +219,7 @@ def repeated_spans(documents: DataFrame, bucket_bytes: int = 32 << 20) -> DataFr
         for batch in (part for whole in batches for part in in_slices(whole, 1, 8 << 20)):
             data, offsets = utf8(batch.column(1))
             rows = gathered(stretches(data, offsets, batch.column(0).to_numpy()))
-            # What is known already may go anywhere; texts spread it.
-            to = np.where(rows["role"] == KNOWN, rows["text"].view("<u8"), rows["first"]) % np.uint64(buckets)
-            order = np.argsort(to, kind="stable")
-            rows, to = rows[order], to[order]
-            cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1], True]) if len(rows) else []
-            parts = [(int(to[a]), rows[a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
-            yield from _rows(iter(parts), {"bucket": pa.int64(), "stretches": pa.binary()}).to_batches()
+            yield from _rows(_dealt(rows, buckets), {"bucket": pa.int64(), "stretches": pa.binary()}).to_batches()
 
     def sort_out(group: pa.Table) -> pa.Table:
         repeated, rim = sorted_out(np.frombuffer(b"".join(group["stretches"].to_pylist()), STRETCH))
@@ -223,24 +233,25 @@ def repeated_spans(documents: DataFrame, bucket_bytes: int = 32 << 20) -> DataFr
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in (part for whole in batches for part in in_slices(whole, 1)):
-            found = []
-            for key, text, rims in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                if key == last:  # rows come in order of their key; a copy of the text adds nothing
-                    continue
-                last, text = key, text.encode()
-                for rim in np.unique(np.frombuffer(b"".join(rims), RIM)):
-                    start, n = int(rim["start"]), int(rim["n"])
-                    found.append((int(rim["first"] % np.uint64(buckets)), key, rim.tobytes(), text[start : start + n + WIDTH - 1]))
-            yield from _rows(iter(found), {"bucket": pa.int64(), "text_key": pa.int64(), "rim": pa.binary(), "bytes": pa.binary()}).to_batches()
+            data, offsets = utf8(batch.column(1))
+            keys, begins, rims = [], [], []
+            for key, begin, found in zip(batch.column(0).to_pylist(), offsets.tolist(), batch.column(2), strict=False):
+                if key != last:  # rows come in order of their key; a copy of the text adds nothing
+                    rims.append(np.unique(np.frombuffer(b"".join(found.as_py()), RIM)))
+                    keys.append(np.full(len(rims[-1]), key, np.int64))
+                    begins.append(np.full(len(rims[-1]), begin, np.int64))
+                last = key
+            if rims:
+                rows = gathered(strings_at(data, np.concatenate(begins), np.concatenate(keys), np.concatenate(rims)))
+                yield from _rows(_dealt(rows, buckets), {"bucket": pa.int64(), "strings": pa.binary()}).to_batches()
 
     def compare(group: pa.Table) -> pa.Table:
-        rims = np.frombuffer(b"".join(group["rim"].to_pylist()), RIM)
-        found = repeated_in(group["bytes"].to_pylist(), group["text_key"].to_numpy(), rims)
-        return _rows(_by_text(found, SPAN), {"text_key": pa.int64(), "span": pa.binary()})
+        repeated, _ = sorted_out(np.frombuffer(b"".join(group["strings"].to_pylist()), STRING))
+        return _rows(_by_text(repeated, SPAN), {"text_key": pa.int64(), "span": pa.binary()})
 
     rims = sorted_.filter("rim is not null").groupBy("text_key").agg(F.collect_list("rim").alias("rims"))
     one_each = texts.join(rims.hint("merge"), "text_key").select("text_key", "text", "rims")
-    at_rims = one_each.mapInArrow(fetch, "bucket long, text_key long, rim binary, bytes binary").groupBy("bucket").applyInArrow(compare, "text_key long, span binary")
+    at_rims = one_each.mapInArrow(fetch, "bucket long, strings binary").groupBy("bucket").applyInArrow(compare, "text_key long, span binary")
     spans = sorted_.filter("span is not null").select("text_key", "span").unionByName(at_rims)
     return spans.groupBy("text_key").agg(F.collect_list("span").alias("spans"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
 from accesslens.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from accesslens.llm.repeats import WIDTH, drop_repeats, remove_repeats
+from accesslens.llm.repeats import MANY, PLAIN, WIDTH, drop_repeats, gathered, remove_repeats, stretches
 
 SCHEMA = "doc_id long, text string, kept string, n_chars long"
 
@@ -91,6 +91,42 @@ def test_removed_bytes_equal_a_full_comparison(documents):
     assert any(g.any() and not g.all() for g in gone)
 
 
+def in_surroundings(rng: np.random.Generator, n: int) -> np.ndarray:
+    """Made-up texts of 300 bytes, a row each, that share the 100 in their middle alone."""
+    texts = rng.integers(97, 123, (n, 300), np.uint8)
+    texts[:, 100:200] = np.random.default_rng(5).integers(97, 123, 100, np.uint8)
+    return texts
+
+
+def test_a_passage_in_many_surroundings_sends_few_stretches_to_one_place():
+    texts = in_surroundings(np.random.default_rng(6), 2000)
+    rows = gathered(stretches(texts.ravel(), np.arange(2001) * 300, np.arange(2001)))
+    dealt_by_digit = rows["first"][np.isin(rows["role"], [PLAIN, MANY])]
+    assert np.unique(dealt_by_digit, return_counts=True)[1].max() <= 2
+
+
+def test_rims_of_a_common_passage_equal_a_full_comparison(spark):
+    texts = in_surroundings(np.random.default_rng(7), 60)
+    for k in range(0, 60, 3):  # these share 50 to 69 bytes more, before or after the passage
+        side = slice(50 - k // 3, 100) if k % 2 else slice(200, 250 + k // 3)
+        texts[k + 1, side] = texts[k, side]
+        texts[k + 1, 0 if k % 2 else -1] = texts[k, 0 if k % 2 else -1]
+        if k % 4 == 0:
+            texts[k + 1, 50:100] = texts[k, 50:100]
+    data = [t.tobytes() for t in texts]
+    places = {}
+    for k, text in enumerate(data):
+        for at in range(101):
+            places.setdefault(text[at : at + WIDTH], []).append((k, at))
+    gone = np.zeros(texts.shape, bool)
+    for k, at in (p for found in places.values() if len(found) > 1 for p in found):
+        gone[k, at : at + WIDTH] = True
+    assert gone.any()
+    table = spark.createDataFrame([(k, t.decode()) for k, t in enumerate(data)], "doc_id long, text string")
+    for parts in (1, 7):
+        assert {r.doc_id: r.n_removed for r in remove_repeats(table.repartition(parts)).collect()} == dict(enumerate(gone.sum(1).tolist()))
+
+
 def test_documents_keep_their_columns_without_repeats(documents):
     left = drop_repeats(documents)
     assert left.columns == documents.columns and left.count() == len(TEXTS) + 1
