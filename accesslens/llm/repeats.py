@@ -35,13 +35,13 @@ WIDTH, FIRST = 200, 100
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: One stretch: its first digit, the rest of it, its text, where its strings start,
 #: how many there are, where the shared bytes lie from there, and its role.
-STRETCH = np.dtype([("first", "<u8"), ("rest", "<u4"), ("text", "<i8"), ("start", "<u4"), ("n", "u1"), ("shared", "u1"), ("role", "u1")])
+STRETCH = np.dtype([("first", "<u8"), ("rest", "<u8"), ("text", "<i8"), ("start", "<u4"), ("n", "u1"), ("shared", "u1"), ("role", "u1")])
 #: KNOWN: surely repeated.  MANY: stands for several equal ones.  RIM_KNOWN: surely at a rim.
 PLAIN, KNOWN, MANY, RIM_KNOWN = range(4)
 SPAN = np.dtype([("start", "<u4"), ("n", "<u4")])
 RIM = np.dtype([("start", "<u4"), ("n", "u1"), ("shared", "u1"), ("first", "<u8")])
-#: One string of a stretch at a rim, with the fields of STRETCH that it needs.
-STRING = np.dtype([(k, STRETCH[k]) for k in ("first", "rest", "text", "start", "role")])
+#: One string of a stretch at a rim: its hash, 32 bits of the stretch's first digit and its place there, its text, start and role.
+STRING = np.dtype([("first", "<u8"), ("rest", "<u4"), ("text", "<i8"), ("start", "<u4"), ("role", "u1")])
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -98,7 +98,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, texts: np.ndarray) -> np.nd
     out["first"], out["text"], out["start"] = first[at], texts[of], starts - offsets[of]
     out["n"], out["shared"] = ends - starts, at - starts
     rest = _joined(_hashes(of_64, starts), _hashes(of_64, ends - 1)) + out["n"].astype(np.uint64) * ODD + out["shared"].astype(np.uint64)
-    out["rest"] = mixed(rest) >> np.uint64(32)
+    out["rest"] = mixed(rest)
     return out
 
 

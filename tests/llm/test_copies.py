@@ -127,6 +127,13 @@ def test_rims_of_a_common_passage_equal_a_full_comparison(spark):
         assert {r.doc_id: r.n_removed for r in remove_repeats(table.repartition(parts)).collect()} == dict(enumerate(gone.sum(1).tolist()))
 
 
+def test_second_digits_have_64_bits():
+    """Stretches around one common passage differ in this digit alone, so half of it would be too little."""
+    texts = in_surroundings(np.random.default_rng(8), 2000)
+    digits = stretches(texts.ravel(), np.arange(2001) * 300, np.arange(2001))["rest"].astype(np.uint64)
+    assert len(np.unique(digits >> np.uint64(32))) > 1000 and len(np.unique(digits & np.uint64(0xFFFFFFFF))) > 1000
+
+
 def test_documents_keep_their_columns_without_repeats(documents):
     left = drop_repeats(documents)
     assert left.columns == documents.columns and left.count() == len(TEXTS) + 1
