@@ -105,6 +105,15 @@ class TextEncoder:
             parts[k] = "\n".join([*words, ""])
         return "".join(parts)
 
+    def token_bytes(self) -> dict[int, bytes]:
+        """What each id of a byte-level vocabulary without word ends stands for."""
+        size = self._encoding.n_vocab
+        return {int(self._ids[k]): self._encoding.decode_single_token_bytes(k) for k in range(size)}
+
+    def encode_plain(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text by a vocabulary without word ends; special strings count as ordinary text."""
+        return [self._ids[self._encoding.encode_to_numpy(t, disallowed_special=())] for t in texts]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """One string of ids for each text."""
         if self._words:

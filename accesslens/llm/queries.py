@@ -8,19 +8,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.llm.alignment import align_documents
 from accesslens.llm.id_files import read_id_files, write_id_files
 from accesslens.llm.mixing import mix_sources
 from accesslens.llm.near_duplicates import near_duplicates
 from accesslens.llm.neighbours import nearest_neighbours
 from accesslens.llm.packing import pack_documents
 from accesslens.llm.page_text import extract_page_text
+from accesslens.llm.personal_data import KINDS, find_personal_data, fit_personal_data_model
 from accesslens.llm.quality_model import fit_quality_model, held_out, score_quality
 from accesslens.llm.quality_rules import apply_quality_rules
 from accesslens.llm.repeats import remove_repeats
 from accesslens.llm.token_counts import count_tokens
+from accesslens.llm.whitening import fit_whitening, identity_error, whiten
 from accesslens.session import fresh_dir
 
 
@@ -91,3 +94,40 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, and which one of each to keep."""
     return near_duplicates(read(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def whitened_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 main components of every embedding, uncorrelated and of equal variance: one row for each."""
+    vectors = read(spark, tables_dir, "embeddings")
+    model = fit_whitening(vectors, components=32)
+    explained = F.array(*map(F.lit, (model.variances / (model.total or 1)).tolist())).cast("array<double>")
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def aligned_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the tokens of two vocabularies match in every document, to carry models from one to the other."""
+    return align_documents(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds e-mail addresses, IP addresses, card numbers and phone numbers."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(documents, fit_personal_data_model(documents))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    strict = F.filter("spans", lambda s: s["strict"])
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
