@@ -148,6 +148,15 @@ SEARCH_LOGS_SQL = """
 SELECT line_id, source_file, line_no, line FROM log_lines
 WHERE contains(lower(line), 'get') AND contains(lower(line), ' 404 ') AND contains(lower(line), 'mozilla')"""
 
+# Lines are cut into words wherever an ASCII character is neither letter nor digit.
+BUILD_SEARCH_INDEX_SQL = r"""WITH words AS (
+    SELECT source_file, line_no, row, lower(unnest(regexp_extract_all(line, '[0-9A-Za-z\x{80}-\x{10FFFF}]+'))) AS term
+    FROM (SELECT *, row_number() OVER () AS row FROM log_lines)
+)
+SELECT source_file, term, count(DISTINCT row) AS n_lines, count(*) AS n_occurrences,
+       min(line_no) AS first_line_no, max(line_no) AS last_line_no
+FROM words GROUP BY source_file, term"""
+
 # -- counts and rankings -------------------------------------------------------------
 MISSING_SIZE_BY_STATUS_SQL = f"""WITH {PARSED_CTE}
 SELECT status, count(*) AS count FROM parsed WHERE content_size IS NULL GROUP BY status"""
@@ -634,6 +643,7 @@ QUERIES = {
     "catalog_audit": CATALOG_AUDIT_SQL,
     "account_sites": ACCOUNT_SITES_SQL,
     "site_data_version": SITE_DATA_VERSION_SQL,
+    "build_search_index": BUILD_SEARCH_INDEX_SQL,
     "site_name_collisions": SITE_NAME_COLLISIONS_SQL,
     "ingest_site_logs": INGEST_SITE_LOGS_SQL,
     "report_status": REPORT_STATUS_SQL,

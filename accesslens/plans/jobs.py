@@ -26,6 +26,7 @@ from accesslens.operators.requests import (
 )
 from accesslens.plans import reporting
 from accesslens.plans.store import LogStore
+from accesslens.plans.word_index import WordIndex
 from accesslens.session import fresh_dir, require_utc
 from accesslens.sources.tables import Tables
 from accesslens.sources.tsv import tsv_to_requests
@@ -112,6 +113,13 @@ def search_logs_job(spark, tables_dir, terms=None):
     )
 
 
+def build_search_index_job(spark, tables_dir):
+    """Index the words of all log lines in a fresh folder, then list every file's words from it."""
+    index = WordIndex(spark, fresh_dir(spark, "word-index"))
+    index.add(Tables(spark, tables_dir).log_lines)
+    return index.terms()
+
+
 # -- counts and rankings ----------------------------------------------------
 def missing_size_by_status_job(spark, tables_dir):
     return rankings.missing_size_by_status(_parsed(spark, tables_dir))

@@ -26,13 +26,13 @@ def data_versions(files: DataFrame) -> DataFrame:
     )
 
 
-def build_reports(requests: DataFrame, versions: DataFrame, k: int = 10, pages_k: int = 1) -> DataFrame:
+def build_reports(counts: DataFrame, versions: DataFrame, k: int = 10, pages_k: int = 1) -> DataFrame:
     """One report row per site in ``versions``: data_version, created_at and three sections.
 
-    Rankings come from one pass over ``requests``; a site without any
-    rankable request gets three empty sections.
+    Rankings come from the ``counts`` that the store keeps; a site without
+    any rankable request gets three empty sections.
     """
-    sections = R.report_columns(R.site_rankings(requests, k, pages_k), SITE)
+    sections = R.report_columns(R.rank_sections(counts.join(versions, SITE, "left_semi"), SITE, k, pages_k), SITE)
     return with_all_sections(
         versions.select(*SITE, "data_version").join(sections, SITE, "left")
     ).select(
@@ -46,14 +46,14 @@ def build_reports(requests: DataFrame, versions: DataFrame, k: int = 10, pages_k
 def run_site_reports(store: LogStore, lines: DataFrame, site_files: DataFrame) -> DataFrame:
     """The insights job for every registered site, from raw lines to saved reports.
 
-    Loads new files into the store (parsed once), computes every site's
-    rankings from the stored requests in one pass, and replaces each site's
-    saved report, stamped with its data_version.  Returns the unregistered
+    Loads new files into the store (parsed once), ranks every site from the
+    stored counts, and replaces each site's saved report, stamped with its
+    data_version.  Returns the unregistered
     files found while loading.
     """
     unregistered = store.ingest(lines, site_files)
     versions = data_versions(store.loaded_files())
-    store.save_reports(build_reports(store.requests(), versions))
+    store.save_reports(build_reports(store.ranking_counts(), versions))
     return unregistered
 
 
@@ -62,24 +62,22 @@ def refresh_reports(
 ) -> DataFrame:
     """Recompute reports only for sites whose saved report is missing or stale.
 
-    A site is current when a saved report carries its data_version.  Stale
-    and missing sites are ranked (reading only their requests) and their
+    Files the store lacks are loaded first, so only their lines are read and
+    parsed.  A site is current when a saved report carries its data_version.
+    Stale and missing sites are ranked from the stored counts and their
     reports are written to the store, replacing earlier ones; current
     reports and other sites are left untouched.  Returns one row per site
     with lines: tenant, site, data_version, refreshed, n_top_files.
     """
-    from accesslens.operators.sites import site_files_with_lines, site_requests
-
-    versions = data_versions(site_files_with_lines(lines, site_files))
+    store.ingest(lines, site_files)
+    versions = data_versions(store.loaded_files())
     current = saved.join(versions.select(*SITE, "data_version"), [*SITE, "data_version"], "left_semi")
     best = current.groupBy(*SITE).agg(
         F.max(F.struct("created_at", "report_id", F.size(F.coalesce("top_files", F.array()))
                        .alias("n"))).alias("_b")
     ).select(*SITE, F.col("_b.n").alias("n_top_files"))
     stale = versions.join(best, SITE, "left_anti").checkpoint(eager=True)
-    stale_files = site_files.join(stale.select(*SITE), SITE, "left_semi")
-    fresh = build_reports(site_requests(lines, stale_files), stale)
-    store.save_reports(fresh)
+    store.save_reports(build_reports(store.ranking_counts(), stale))
     written = store.reports().join(stale.select(*SITE), SITE, "left_semi").select(
         *SITE, F.size("top_files").alias("n_top_files")
     )
@@ -92,6 +90,33 @@ def refresh_reports(
     )
 
 
+def replace_uploads(store: LogStore, lines: DataFrame, site_files: DataFrame) -> DataFrame:
+    """Take in a round of uploads, some under the names of loaded files, and renew the reports they concern.
+
+    A file whose lines differ from those loaded is loaded again in place of
+    them, and new files are added; then the reports of just their sites are
+    written anew.  Returns one row per (tenant, site, source_file) in the store:
+    n_lines, n_parsed, replaced and report_refreshed.
+    """
+    store.ingest(lines, site_files, replace_changed=True)
+    files = store.loaded_files()
+    replaced = files.where(F.col("load_id") == store.latest_load)
+    sites = replaced.select(*SITE).distinct()
+    store.save_reports(build_reports(store.ranking_counts(), data_versions(files.join(sites, SITE, "left_semi"))))
+    marked = replaced.select(*SITE, "source_file", F.lit(True).alias("_replaced"))
+    return (
+        store.requests().groupBy(*SITE, "source_file")
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("parse_ok").alias("n_parsed"))
+        .join(marked, [*SITE, "source_file"], "left")
+        .join(sites.withColumn("_refreshed", F.lit(True)), SITE, "left")
+        .select(
+            *SITE, "source_file", "n_lines", "n_parsed",
+            F.coalesce("_replaced", F.lit(False)).alias("replaced"),
+            F.coalesce("_refreshed", F.lit(False)).alias("report_refreshed"),
+        )
+    )
+
+
 def write_report_json(reports: DataFrame, path: str, keys: list[str]) -> None:
     """Write one JSON document per key (partition) with all three sections.
 

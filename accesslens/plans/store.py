@@ -2,31 +2,38 @@
 
 Layout under one root folder (on storage every executor can reach):
 
-* ``requests/``: parsed requests, Parquet, partitioned by tenant, site and
-  log_date, so a site or a day is read by partition pruning alone;
-* ``loaded_files/``: the (tenant, site, source_file) triples already loaded,
-  partitioned by tenant and site; it makes loading idempotent without
-  rescanning the requests;
+* ``requests/``: parsed requests, Parquet, partitioned by tenant, site,
+  log_date and load, so a site or a day is read by partition pruning alone;
+* ``loaded_files/``: which load brought which file, with a fingerprint of its
+  content; it makes loading idempotent without rescanning the requests;
+* ``ranking_counts/``: requests per file and ranked name, counted once when a
+  file is loaded, from which all rankings are made;
+* ``replaced_files/``: files whose rows of an earlier load no longer count;
+* ``finished_loads/``: one row for each load that is complete;
 * ``reports/``: one saved report per site, Parquet, partitioned by tenant
   and site and replaced site by site with dynamic partition overwrite.
 
-All writes are Spark jobs (append, dynamic partition overwrite, or ``INSERT
-OVERWRITE`` of one site's partitions), so a lost executor only re-runs its
-tasks.  The store assumes one writer at a time, as plain Parquet has no
-transactions.
+A load writes its rows under an id of its own and adds the one row of
+``finished_loads`` last.  Reads take only rows of finished loads, so a load
+takes effect as a whole: one that broke off anywhere leaves nothing to see, and
+the next one loads its files again.  The store assumes one writer at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from accesslens.operators import rankings as R
 from accesslens.operators.requests import parse_access_log, with_log_date
 from accesslens.operators.sites import site_membership
 from accesslens.session import shared_dir
+from accesslens.sources.files import TEXT, list_log_files, read_log_files
 
 ENTRY = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.LongType())])
 ENTRIES = T.ArrayType(ENTRY)
@@ -50,22 +57,71 @@ REQUESTS_SCHEMA = T.StructType(
 )
 REQUEST_COLUMNS = [f.name for f in REQUESTS_SCHEMA.fields]
 
+SITE_DAY = ["tenant", "site", "log_date"]
+
+#: Requests as stored: with the kind of their file, and the load that brought them.
+STORED_SCHEMA = T.StructType(
+    [f for f in REQUESTS_SCHEMA.fields if f.name not in SITE_DAY]
+    + [T.StructField("format", T.StringType())]
+    + [f for f in REQUESTS_SCHEMA.fields if f.name in SITE_DAY]
+    + [T.StructField("load_id", T.StringType())]
+)
+
+FILE_KEY = ["source_file", "format"]
+
 LOADED_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
+        T.StructField("format", T.StringType()),
+        T.StructField("fingerprint", T.StringType()),
         T.StructField("loaded_by", T.StringType()),
+        T.StructField("load_id", T.StringType()),
         T.StructField("tenant", T.StringType()),
         T.StructField("site", T.StringType()),
     ]
 )
 
-# Who loaded a file: a whole-file batch load, or the id of one stream.
-BATCH_LOAD = "batch"
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("format", T.StringType()),
+        T.StructField("section", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("value", T.LongType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField("tenant", T.StringType()),
+        T.StructField("site", T.StringType()),
+    ]
+)
 
-STREAM_BATCHES_SCHEMA = T.StructType(
-    [T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType())]
+REPLACED_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("format", T.StringType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField("replaced_by", T.StringType()),
+    ]
+)
+
+FINISHED_SCHEMA = T.StructType(
+    [
+        T.StructField("load_id", T.StringType()),
+        T.StructField("loaded_by", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
 )
 
+UNREGISTERED_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("n_lines", T.LongType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
+
+# Who loaded a file: a whole-file batch load, or the id of one stream.
+BATCH_LOAD = "batch"
+
 REPORTS_SCHEMA = T.StructType(
     [
         T.StructField("data_version", T.StringType()),
@@ -98,6 +154,17 @@ def _ddl_type(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
+def fingerprints(lines: DataFrame) -> DataFrame:
+    """Per file, a value that changes with its content: its number of lines and a sum of their hashes.
+
+    Each line is hashed with its number, so the order of rows does not matter.
+    """
+    total = F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)"))
+    return lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.concat_ws("/", F.count(F.lit(1)), total).alias("fingerprint")
+    )
+
+
 class LogStore:
     """Parsed requests, loaded-file manifest and saved reports under ``root``."""
 
@@ -105,101 +172,181 @@ class LogStore:
         self.spark = spark
         shared_dir(spark)  # makes sure DataFrame.checkpoint has a folder
         self.root = root.rstrip("/")
-        self.requests_path = f"{self.root}/requests"
-        self.loaded_path = f"{self.root}/loaded_files"
-        self.reports_path = f"{self.root}/reports"
-        self.stream_batches_path = f"{self.root}/stream_batches"
+        self.latest_load: str | None = None  # the last load made through this object
         tag = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
+        # Per table of site rows: its name when registered, its columns and its partitions.
         self._tables = {
-            "requests": (f"accesslens_requests_{tag}", REQUESTS_SCHEMA, ["tenant", "site", "log_date"]),
-            "loaded": (f"accesslens_loaded_{tag}", LOADED_SCHEMA, ["tenant", "site"]),
+            "requests": (f"accesslens_requests_{tag}", STORED_SCHEMA, [*SITE_DAY, "load_id"]),
+            "ranking_counts": (f"accesslens_counts_{tag}", COUNTS_SCHEMA, ["tenant", "site"]),
+            "loaded_files": (f"accesslens_loaded_{tag}", LOADED_SCHEMA, ["tenant", "site"]),
             "reports": (f"accesslens_reports_{tag}", REPORTS_SCHEMA, ["tenant", "site"]),
         }
 
+    def _path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        return read_or_empty(self.spark, self._path(table), schema)
+
+    def _append(self, rows: DataFrame, table: str, *partitions: str) -> None:
+        writer = rows.write.mode("append")
+        (writer.partitionBy(*partitions) if partitions else writer).parquet(self._path(table))
+
     # -- reading ---------------------------------------------------------
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        """Rows of finished loads, without those of files that a later finished load replaced."""
+        finished = self._read("finished_loads", FINISHED_SCHEMA).select("load_id")
+        rows = rows.join(finished, "load_id", "left_semi")
+        if path_exists(self.spark, self._path("replaced_files")):
+            replaced = self._read("replaced_files", REPLACED_SCHEMA)
+            replaced = replaced.join(finished.withColumnRenamed("load_id", "replaced_by"), "replaced_by", "left_semi")
+            rows = rows.join(replaced.select(*FILE_KEY, "load_id"), [*FILE_KEY, "load_id"], "left_anti")
+        return rows
+
     def requests(self) -> DataFrame:
-        return read_or_empty(self.spark, self.requests_path, REQUESTS_SCHEMA)
+        """All loaded requests, with the ``format`` of their file."""
+        return self._in_force(self._read("requests", STORED_SCHEMA)).select(*REQUEST_COLUMNS, "format")
 
     def loaded_files(self) -> DataFrame:
-        return read_or_empty(self.spark, self.loaded_path, LOADED_SCHEMA)
+        return self._in_force(self._read("loaded_files", LOADED_SCHEMA)).select(*LOADED_SCHEMA.fieldNames())
+
+    def ranking_counts(self) -> DataFrame:
+        """Requests of each site by ranked name: tenant, site, section, name, value."""
+        counts = self._in_force(self._read("ranking_counts", COUNTS_SCHEMA))
+        return counts.groupBy("tenant", "site", "section", "name").agg(F.sum("value").alias("value"))
 
     def reports(self) -> DataFrame:
-        return read_or_empty(self.spark, self.reports_path, REPORTS_SCHEMA)
+        return self._read("reports", REPORTS_SCHEMA)
 
     # -- loading ---------------------------------------------------------
-    def _append_requests(self, parsed: DataFrame) -> None:
-        """Append parsed requests, partitioned by tenant, site and log_date.
+    def load(
+        self,
+        requests: DataFrame,
+        loaded_by: str = BATCH_LOAD,
+        batch_id: int | None = None,
+        contents: DataFrame | None = None,
+        replaces: DataFrame | None = None,
+    ) -> str:
+        """Add parsed requests of sites as one load, and return its id.
+
+        ``contents`` may give each file's ``fingerprint``.  ``replaces`` names
+        files (``source_file``, ``format``, ``load_id``) whose rows of an
+        earlier load stop counting at the moment when the new ones begin to.
 
         The rebalance hint lets adaptive execution split a hot site-day over
         several tasks and merge small ones, so neither a skewed site nor many
         small sites produce huge or tiny files.
         """
-        (
-            parsed.select(*REQUEST_COLUMNS)
-            .hint("rebalance", "tenant", "site", "log_date")
-            .write.mode("append")
-            .partitionBy("tenant", "site", "log_date")
-            .parquet(self.requests_path)
-        )
-
-    def _record_loaded(self, files: DataFrame, loaded_by: str) -> None:
-        (
-            files.select("source_file", F.lit(loaded_by).alias("loaded_by"), "tenant", "site")
-            .write.mode("append")
-            .partitionBy("tenant", "site")
-            .parquet(self.loaded_path)
-        )
-
-    def ingest(self, lines: DataFrame, site_files: DataFrame) -> DataFrame:
+        load_id = uuid.uuid4().hex
+        if "format" not in requests.columns:
+            requests = requests.withColumn("format", F.lit(TEXT))
+        rows = requests.withColumn("load_id", F.lit(load_id)).select(*STORED_SCHEMA.fieldNames())
+        self._append(rows.hint("rebalance", *SITE_DAY), "requests", *SITE_DAY, "load_id")
+        # Everything else comes from the rows as written, so that nothing is parsed twice.
+        written = self.load_rows(load_id)
+        files = written.select("tenant", "site", *FILE_KEY).distinct()
+        if contents is None:
+            files = files.withColumn("fingerprint", F.lit(None).cast("string"))
+        else:
+            files = files.join(contents, FILE_KEY, "left")
+        files = files.withColumn("loaded_by", F.lit(loaded_by)).withColumn("load_id", F.lit(load_id))
+        self._append(files.select(*LOADED_SCHEMA.fieldNames()), "loaded_files", "tenant", "site")
+        counts = R.section_counts(written, ["tenant", "site", *FILE_KEY]).withColumn("load_id", F.lit(load_id))
+        self._append(counts.select(*COUNTS_SCHEMA.fieldNames()).hint("rebalance", "tenant", "site"), "ranking_counts", "tenant", "site")
+        if replaces is not None:
+            self._append(replaces.select(*FILE_KEY, "load_id", F.lit(load_id).alias("replaced_by")), "replaced_files")
+        self._finish(load_id, loaded_by, batch_id)
+        self.latest_load = load_id
+        return load_id
+
+    def _finish(self, load_id: str, loaded_by: str, batch_id: int | None) -> None:
+        """The one row, in one file, that puts a load in force."""
+        self._append(self.spark.createDataFrame([(load_id, loaded_by, batch_id)], FINISHED_SCHEMA).coalesce(1), "finished_loads")
+
+    def load_rows(self, load_id: str) -> DataFrame:
+        """The requests that one load brought."""
+        return self._read("requests", STORED_SCHEMA).where(F.col("load_id") == load_id)
+
+    def _to_load(self, contents: DataFrame, site_files: DataFrame, replace_changed: bool) -> tuple[DataFrame, DataFrame | None]:
+        """Which site's files of ``contents`` to load, and which loaded ones they replace."""
+        loaded, replaces = self.loaded_files(), None
+        if replace_changed:
+            # An earlier load stands for a file only with the very same content.
+            changed = loaded.join(contents.select(*FILE_KEY, F.col("fingerprint").alias("_new")), FILE_KEY)
+            replaces = changed.where(~F.col("fingerprint").eqNullSafe(F.col("_new"))).select(*FILE_KEY, "load_id").distinct()
+            loaded = loaded.join(contents.select(*FILE_KEY, "fingerprint"), [*FILE_KEY, "fingerprint"], "left_semi")
+        todo = site_membership(site_files).join(contents.select(*FILE_KEY), "source_file")
+        return todo.join(loaded, ["tenant", "site", *FILE_KEY], "left_anti"), replaces
+
+    def _list_unregistered(self, files: DataFrame, site_files: DataFrame, load_id: str) -> DataFrame:
+        """Keep the files that no site registered in ``unregistered_files``, and return them."""
+        unknown = files.join(site_membership(site_files), "source_file", "left_anti").withColumn("load_id", F.lit(load_id))
+        self._append(unknown.select(*UNREGISTERED_SCHEMA.fieldNames()), "unregistered_files")
+        return self._read("unregistered_files", UNREGISTERED_SCHEMA).where(F.col("load_id") == load_id).drop("load_id")
+
+    def ingest(self, lines: DataFrame, site_files: DataFrame, replace_changed: bool = False) -> DataFrame:
         """Load registered files not loaded yet; return the unregistered files.
 
-        Files are immutable and loaded whole.  Lines are joined to the
-        registrations still to load (an anti join against ``loaded_files``),
-        parsed once, and appended to ``requests`` partitioned by tenant, site
-        and log_date; a file loaded later for the same site and day lands
-        beside the earlier ones.  Files that have lines but no registration
-        are listed (source_file, n_lines) instead.
+        Lines are joined to the registrations still to load (an anti join
+        against ``loaded_files``), parsed once, and appended to ``requests``; a
+        file loaded later for the same site and day lands beside the earlier
+        ones.  Files that have lines but no registration are listed
+        (source_file, n_lines) in the store's ``unregistered_files`` instead.
+
+        With ``replace_changed``, a loaded file whose lines differ from those
+        loaded is loaded again, and its new rows replace the old ones.
+        """
+        contents = fingerprints(lines).withColumn("format", F.lit(TEXT))
+        todo, replaces = self._to_load(contents, site_files, replace_changed)
+        rows = with_log_date(parse_access_log(lines.join(todo, "source_file")))
+        load_id = self.load(rows, contents=contents.select(*FILE_KEY, "fingerprint"), replaces=replaces)
+        return self._list_unregistered(contents, site_files, load_id)
+
+    def load_log_files(
+        self, folders: dict[str, str], site_files: DataFrame, uploaded_as: Callable[[Column], Column] = lambda path: path, replace_changed: bool = False
+    ) -> DataFrame:
+        """Load the registered log files below ``folders`` that the store lacks; return the unregistered ones.
+
+        ``folders`` maps a format ('text' or 'tsv') to its folder;
+        ``uploaded_as`` turns a file's URI into the registered one.  Files are
+        listed first, and only new ones are read: the driver holds their names,
+        as Spark itself does for any read.  Files without lines are looked at
+        again by each load.  ``replace_changed`` works as in :meth:`ingest`, by
+        size and time of change.
         """
-        members = site_membership(site_files)
-        todo = members.join(self.loaded_files(), ["tenant", "site", "source_file"], "left_anti")
-        # The to-do list is read from the manifest this job appends to, so
-        # it is materialised (one row per file) before anything is written.
-        todo = todo.checkpoint(eager=True)
-        self._append_requests(with_log_date(parse_access_log(lines.join(todo, "source_file"))))
-        per_file = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"))
-        self._record_loaded(todo.join(per_file.select("source_file"), "source_file", "left_semi"), BATCH_LOAD)
-        return per_file.join(members.select("source_file"), "source_file", "left_anti")
-
-    def stream_batch_done(self, stream_id: str, batch_id: int) -> bool:
-        """True when micro-batch ``batch_id`` of stream ``stream_id`` was loaded already."""
-        done = read_or_empty(self.spark, self.stream_batches_path, STREAM_BATCHES_SCHEMA)
-        return bool(done.where((F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id)).limit(1).count())
-
-    def ingest_stream_batch(self, batch: DataFrame, site_files: DataFrame, stream_id: str, batch_id: int) -> None:
-        """Load one micro-batch of arriving lines; a replayed micro-batch adds nothing.
+        found = list_log_files(self.spark, folders, uploaded_as)
+        todo, replaces = self._to_load(found, site_files, replace_changed)
+        new = found.join(todo.select(*FILE_KEY).distinct(), FILE_KEY).select("format", "file").distinct().collect()
+        load_id = uuid.uuid4().hex
+        if new:
+            requests = read_log_files(self.spark, {f: sorted(r["file"] for r in new if r["format"] == f) for f in folders}, uploaded_as)
+            load_id = self.load(requests.join(todo, FILE_KEY), contents=found.select(*FILE_KEY, "fingerprint"), replaces=replaces)
+        return self._list_unregistered(found.withColumn("n_lines", F.lit(None).cast("long")), site_files, load_id)
+
+    def finished_batch(self, stream_id: str, batch_id: int) -> str | None:
+        """The load that holds micro-batch ``batch_id`` of stream ``stream_id``, once complete."""
+        done = self._read("finished_loads", FINISHED_SCHEMA)
+        found = done.where((F.col("loaded_by") == stream_id) & (F.col("batch_id") == batch_id)).first()
+        return found["load_id"] if found else None
+
+    def ingest_stream_batch(self, batch: DataFrame, site_files: DataFrame, stream_id: str, batch_id: int) -> DataFrame:
+        """Load one micro-batch of arriving lines and return its requests; a replay adds nothing.
 
         A file's lines may arrive over several micro-batches, so a stream
-        loads every registered line of each new micro-batch and records the
-        micro-batch id (Spark replays a failed micro-batch with the same id
-        and the same input).  Files that another load (a whole-file batch
-        load or another stream) already loaded are skipped.
+        loads every registered line of each new micro-batch.  Spark replays a
+        failed micro-batch with the same id and the same input: if its load is
+        complete, it stands; if not, it never counted and is made again.  Files
+        that another load (a whole-file batch load or another stream) already
+        loaded are skipped.  Requests may come parsed, with a ``format``.
         """
-        if self.stream_batch_done(stream_id, batch_id):
-            return
-        members = site_membership(site_files)
-        others = self.loaded_files().where(F.col("loaded_by") != stream_id)
-        todo = members.join(others, ["tenant", "site", "source_file"], "left_anti")
-        tagged = batch.join(todo, "source_file").checkpoint(eager=True)
-        self._append_requests(with_log_date(parse_access_log(tagged)))
-        mine = self.loaded_files().where(F.col("loaded_by") == stream_id)
-        new_files = (
-            tagged.select("tenant", "site", "source_file").distinct()
-            .join(mine, ["tenant", "site", "source_file"], "left_anti")
-        )
-        self._record_loaded(new_files, stream_id)
-        self.spark.createDataFrame([(stream_id, batch_id)], STREAM_BATCHES_SCHEMA).write.mode("append").parquet(
-            self.stream_batches_path
-        )
+        load_id = self.finished_batch(stream_id, batch_id)
+        if load_id is None:
+            keys = [k for k in FILE_KEY if k in batch.columns]
+            others = self.loaded_files().where(F.col("loaded_by") != stream_id)
+            rows = batch.join(site_membership(site_files), "source_file").join(others, ["tenant", "site", *keys], "left_anti")
+            rows = rows if "parse_ok" in batch.columns else with_log_date(parse_access_log(rows))
+            load_id = self.load(rows, stream_id, batch_id)
+        return self.load_rows(load_id)
 
     # -- reports ---------------------------------------------------------
     def save_reports(self, reports: DataFrame) -> None:
@@ -209,19 +356,18 @@ class LogStore:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("tenant", "site")
-            .parquet(self.reports_path)
+            .parquet(self._path("reports"))
         )
 
     # -- removing --------------------------------------------------------
     def _register(self, key: str) -> str:
         name, schema, parts = self._tables[key]
-        path = {"requests": self.requests_path, "loaded": self.loaded_path, "reports": self.reports_path}[key]
         cols = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in schema.fields)
         self.spark.sql(
             # Overwriting a site with nothing deletes its rows only in static mode, so the
             # table asks for that itself, whatever the session's mode is.
             f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
+            f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({', '.join(parts)}) LOCATION '{self._path(key)}'"
         )
         return name
 
@@ -242,7 +388,7 @@ class LogStore:
 
         Requests name exact (tenant, site) pairs; repeats act once.  Input
         log files are never touched.  Returns the requests that matched no
-        stored site.  The list of pairs to purge is a small control list
+        stored site, and keeps them in the store's ``unmatched_purges``.  The list of pairs to purge is a small control list
         (one row per request), so it is brought to the driver to issue one
         partition overwrite per site.
         """
@@ -253,11 +399,16 @@ class LogStore:
             .distinct()
         )
         unmatched = purge_requests.join(stored, ["tenant", "site"], "left_anti").checkpoint(eager=True)
+        self._append(unmatched.select("request_id", "tenant", "site"), "unmatched_purges")
         pairs = targets.join(stored, ["tenant", "site"], "left_semi").collect()
         if pairs:
-            for key in ("requests", "loaded", "reports"):
+            # The manifest goes last: should this break off, the next purge finds the site again.
+            keys = ["requests", "ranking_counts", "reports", "loaded_files"]
+            for key in keys:
+                if not path_exists(self.spark, self._path(key)):
+                    self._append(self.spark.createDataFrame([], self._tables[key][1]), key, *self._tables[key][2])
                 self._register(key)
             for row in pairs:
-                for key in ("requests", "loaded", "reports"):
+                for key in keys:
                     self._drop_site(key, row["tenant"], row["site"])
         return unmatched

@@ -29,6 +29,10 @@ TSV_SCHEMA = T.StructType(
     ]
 )
 
+# Quotes are ordinary characters, and empty fields stay empty strings.
+FIELD_OPTIONS = {"sep": "\t", "quote": "", "escape": "", "mode": "PERMISSIVE", "nullValue": "\u0000null\u0000", "emptyValue": ""}
+TSV_OPTIONS = {**FIELD_OPTIONS, "header": "true", "enforceSchema": "true", "lineSep": "\n"}
+
 TSV_COLUMNS = [f.name for f in TSV_SCHEMA.fields]
 
 
@@ -42,16 +46,7 @@ def read_log_tsv(spark: SparkSession, paths) -> DataFrame:
     if isinstance(paths, str):
         paths = [paths]
     return (
-        spark.read.schema(TSV_SCHEMA)
-        .option("sep", "\t")
-        .option("header", "true")
-        .option("quote", "")
-        .option("escape", "")
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", "\u0000null\u0000")
-        .option("emptyValue", "")
-        .option("enforceSchema", "true")
-        .option("lineSep", "\n")
+        spark.read.schema(TSV_SCHEMA).options(**TSV_OPTIONS)
         .csv(list(paths))
         .withColumn("source_file", file_uri(F.col("_metadata.file_path")))
     )

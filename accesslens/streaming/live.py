@@ -1,8 +1,8 @@
 """Live log processing with Structured Streaming.
 
-Arriving logs are files dropped into a folder: either raw line batches
-(Parquet with the ``log_lines`` columns, as a log shipper writes them) or
-typed tab-separated rows.  Every job keeps a checkpoint, so it can be
+Arriving logs are files dropped into a folder: line batches (Parquet with the
+``log_lines`` columns, as a log shipper writes them), or the log files
+themselves, as text or tab-separated.  Every job keeps a checkpoint, so it can be
 stopped and restarted (or re-run after a failure) without losing or
 repeating input.  There is no watermark: a late line always counts.
 
@@ -22,18 +22,21 @@ Sinks:
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.operators import rankings as R
 from accesslens.operators import search, traffic
-from accesslens.operators.requests import parse_access_log, with_log_date
+from accesslens.operators.requests import parse_access_log
 from accesslens.operators.sites import site_membership
 from accesslens.plans.store import LogStore, path_exists
-from accesslens.sources.tsv import TSV_SCHEMA, tsv_to_requests
+from accesslens.sources.files import list_log_files, read_log_files
+from accesslens.sources.text import file_uri
+from accesslens.sources.tsv import TSV_OPTIONS, TSV_SCHEMA, tsv_to_requests
 
 LINE_BATCH_SCHEMA = T.StructType(
     [
@@ -45,11 +48,6 @@ LINE_BATCH_SCHEMA = T.StructType(
     ]
 )
 
-TSV_ROW_SCHEMA = T.StructType(
-    [T.StructField("row_id", T.LongType()), T.StructField("source_file", T.StringType())]
-    + TSV_SCHEMA.fields
-)
-
 
 # -- sources --------------------------------------------------------------------
 def line_batch_stream(spark: SparkSession, directory: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -60,35 +58,16 @@ def line_batch_stream(spark: SparkSession, directory: str, files_per_trigger: in
     return reader.parquet(directory)
 
 
-def text_log_stream(spark: SparkSession, directory: str) -> DataFrame:
-    """Stream of raw lines (source_file, line) from plain log files arriving in ``directory``.
+def tsv_file_stream(spark: SparkSession, directory: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of typed rows from tab-separated files arriving below ``directory``, read as by ``read_log_tsv``.
 
     Only whole new files are read; lines appended to a file already read
     are not seen, so writers should move finished files into place.
     """
-    from accesslens.sources.text import file_uri
-
-    return (
-        spark.readStream.option("lineSep", "\n").text(directory)
-        .select(file_uri(F.col("_metadata.file_path")).alias("source_file"), F.col("value").alias("line"))
-    )
-
-
-def tsv_row_stream(spark: SparkSession, directory: str) -> DataFrame:
-    """Stream of typed tab-separated rows from Parquet batches arriving in ``directory``."""
-    return spark.readStream.schema(TSV_ROW_SCHEMA).parquet(directory)
-
-
-def tsv_file_stream(spark: SparkSession, directory: str) -> DataFrame:
-    """Stream of typed rows from raw tab-separated files (header skipped, quotes literal)."""
-    from accesslens.sources.text import file_uri
-
-    return (
-        spark.readStream.schema(TSV_SCHEMA)
-        .option("sep", "\t").option("header", "true").option("quote", "").option("escape", "")
-        .csv(directory)
-        .withColumn("source_file", file_uri(F.col("_metadata.file_path")))
-    )
+    reader = spark.readStream.schema(TSV_SCHEMA).options(**TSV_OPTIONS).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.csv(directory).withColumn("source_file", file_uri(F.col("_metadata.file_path")))
 
 
 # -- running ----------------------------------------------------------------------
@@ -122,7 +101,7 @@ def tail_logs(lines: DataFrame, output: str, checkpoint: str, available_now: boo
 def tail_logs_tsv(rows: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append arriving tab-separated rows, in the request shape, to Parquet at ``output``."""
     shaped = tsv_to_requests(rows).select(
-        "row_id", "source_file", "host", "timestamp", "path", "status", "content_size",
+        "source_file", "host", "timestamp", "path", "status", "content_size",
         "event_time", "parse_ok", "line",
     )
     writer = shaped.writeStream.format("parquet").option("checkpointLocation", checkpoint).option(
@@ -280,16 +259,48 @@ def stream_ingest_site_logs(
     stream_id = hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
-        store.ingest_stream_batch(batch, site_files, stream_id, batch_id)
+        loaded = store.ingest_stream_batch(batch, site_files, stream_id, batch_id)
         if on_batch is not None:
-            touched = with_log_date(parse_access_log(batch.join(site_membership(site_files), "source_file")))
-            on_batch(touched)
+            on_batch(loaded)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     return _start(writer, available_now)
 
 
+def follow_log_folder(
+    store: LogStore, folders: dict[str, str], site_files: DataFrame, output: str, checkpoint: str,
+    uploaded_as: Callable[[Column], Column] = lambda path: path, k: int = 10, pages_k: int = 1,
+    files_per_trigger: int = 1000, available_now: bool = True,
+) -> StreamingQuery:
+    """Store the log files that arrive in ``folders`` and keep every site's rankings current at ``output``.
+
+    ``folders`` and ``uploaded_as`` are as in :meth:`LogStore.load_log_files`.
+    The stream lists new files only; each micro-batch then reads its own and
+    adds them as one load.  Only then does it rank the sites that got requests,
+    from the store's counts, and publish a complete table beside the one before
+    it (read it with :func:`read_live_table`).  Stopped at any point, a restart
+    repeats the micro-batch: a complete load stands, and the table is made again.
+    """
+    spark = store.spark
+    stream_id = hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    site = ["tenant", "site"]
+
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        names = arrived.select("format", "file").collect()  # at most files_per_trigger for each format
+        files = {f: sorted({r["file"] for r in names if r["format"] == f}) for f in folders}
+        if not any(files.values()):
+            return
+        loaded = store.ingest_stream_batch(read_log_files(spark, files, uploaded_as), site_files, stream_id, batch_id)
+        touched = loaded.select(*site).distinct()
+        ranked = R.rank_sections(store.ranking_counts().join(touched, site, "left_semi"), site, k, pages_k)
+        if before := _newest_version(spark, output, batch_id):
+            ranked = spark.read.parquet(before).join(touched, site, "left_anti").unionByName(ranked)
+        ranked.write.mode("overwrite").parquet(_version_path(output, batch_id))
+
+    arrivals = list_log_files(spark, folders, uploaded_as, stream=True, files_per_trigger=files_per_trigger)
+    return _start(arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update), available_now)
+
+
 def daily_traffic_updater(store: LogStore, output: str):
     """Recompute the site days a batch touched from the store; overwrite just those days."""
 
