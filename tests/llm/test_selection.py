@@ -116,6 +116,15 @@ def test_neighbours_equal_a_full_search(spark):
     assert all(r.score == pytest.approx(scores[r.query_id, r.vec_id]) for r in found)
 
 
+def test_copies_of_a_vector_rank_by_id(spark):
+    rows = [(k, [1.0, 2.0, 2.0]) for k in range(300)] + [(1000 + k, [1.0, 2.0, -float(k)]) for k in range(5)] + [(7, [1.0, 2.0, 2.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id").isin(2, 299, 1000), k=3, block=50).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [
+        (2, 1, 0, 9.0), (2, 2, 1, 9.0), (2, 3, 3, 9.0), (299, 1, 0, 9.0), (299, 2, 1, 9.0), (299, 3, 2, 9.0), (1000, 1, 0, 5.0), (1000, 2, 1, 5.0), (1000, 3, 2, 5.0)
+    ]
+
+
 def test_page_text_keeps_the_article_alone():
     page = """<html><head><title>T</title><script>"</p>"</script></head><body><nav><a>Menu</a></nav>
     <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p><b>One
