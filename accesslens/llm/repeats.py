@@ -11,7 +11,9 @@ matching stretches wherever they are.
 1. First digit: the shared ``FIRST`` bytes.  A stretch alone with them is unique.
 2. Second digit: all bytes of the stretch.  Equal stretches repeat throughout.
 3. Stretches equal in the first digit alone lie at the rim of a repeat.  Every
-   ``WIDTH``-byte string in them is then dealt out by its own hash and compared.
+   ``WIDTH``-byte string in them is then compared with those of its partners.  They
+   meet by their first digit; where thousands of stretches share it, each string is
+   dealt out by its own hash instead.
 
 However many texts share a passage, each task sends a few stretches or strings
 with the same digits to one place: what it finds repeated itself is settled, and
@@ -34,14 +36,19 @@ from accesslens.session import fresh_dir
 WIDTH, FIRST = 200, 100
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: One stretch: its first digit, the rest of it, its text, where its strings start,
-#: how many there are, where the shared bytes lie from there, and its role.
-STRETCH = np.dtype([("first", "<u8"), ("rest", "<u8"), ("text", "<i8"), ("start", "<u4"), ("n", "u1"), ("shared", "u1"), ("role", "u1")])
+#: how many there are, where the shared bytes lie from there, its role, and how many
+#: stretches of its task have its first digit, as a power of two.
+STRETCH = np.dtype([("first", "<u8"), ("rest", "<u8"), ("text", "<i8"), ("start", "<u4"), ("n", "u1"), ("shared", "u1"), ("role", "u1"), ("peers", "u1")])
+#: A first digit of more stretches than this has its strings dealt out one by one.
+CROWD = 4096
 #: KNOWN: surely repeated.  MANY: stands for several equal ones.  RIM_KNOWN: surely at a rim.
 PLAIN, KNOWN, MANY, RIM_KNOWN = range(4)
 SPAN = np.dtype([("start", "<u4"), ("n", "<u4")])
 RIM = np.dtype([("start", "<u4"), ("n", "u1"), ("shared", "u1"), ("first", "<u8")])
 #: One string of a stretch at a rim: its hash, 32 bits of the stretch's first digit and its place there, its text, start and role.
 STRING = np.dtype([("first", "<u8"), ("rest", "<u4"), ("text", "<i8"), ("start", "<u4"), ("role", "u1")])
+#: The same before it is dealt out, with the first digit of its stretch.
+STRING_OF = np.dtype([*STRING.descr, ("stretch", "<u8")])
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -128,6 +135,9 @@ def gathered(rows: np.ndarray) -> np.ndarray:
         return rows
     order, new = _groups(rows, "rest", "first")
     rows, starts = rows[order], np.flatnonzero(new)
+    if "peers" in rows.dtype.names:
+        _, of, sizes = np.unique(rows["first"], return_inverse=True, return_counts=True)
+        rows["peers"] = np.log2(sizes)[of]
     several = np.diff(np.append(starts, len(rows))) > 1
     spokesmen = rows[starts[several]]
     rows["role"][np.repeat(several, np.diff(np.append(starts, len(rows))))] = KNOWN
@@ -157,6 +167,13 @@ def sorted_out(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _once(np.concatenate([known, rows[repeated & (rows["role"] != MANY)]])), _once(np.concatenate([rims, rows[rim]]))
 
 
+def crowded(rows: np.ndarray, crowd: int) -> np.ndarray:
+    """First digits of more than ``crowd`` stretches, as far as the tasks' counts tell (within a factor of four)."""
+    rows = rows[(rows["role"] == PLAIN) | (rows["role"] == MANY)]
+    digits, of = np.unique(rows["first"], return_inverse=True)
+    return digits[np.bincount(of, 2.0 ** rows["peers"], len(digits)) > crowd]
+
+
 def _by_text(rows: np.ndarray, kind: np.dtype) -> Iterator[tuple[int, bytes]]:
     """The fields of ``kind`` of each text's rows, as bytes."""
     if len(rows):
@@ -175,19 +192,20 @@ def strings_at(data: np.ndarray, begins: np.ndarray, texts: np.ndarray, rims: np
     n = rims["n"].astype(np.int64)
     of = np.repeat(np.arange(len(rims)), n)
     within = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-    out = np.zeros(len(of), STRING)
+    out = np.zeros(len(of), STRING_OF)
     out["text"], out["start"] = texts[of], rims["start"][of] + within
     out["first"] = _hashes(_hashes_of_64(data), begins[of] + out["start"])
     place = rims["shared"][of].astype(np.int64) - within  # from the string to the shared bytes
-    out["rest"] = mixed(rims["first"][of] + place.astype(np.uint64)) >> np.uint64(32)
+    out["stretch"] = rims["first"][of]
+    out["rest"] = mixed(out["stretch"] + place.astype(np.uint64)) >> np.uint64(32)
     return out
 
 
-def _dealt(rows: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """The rows for each bucket, as bytes."""
+def _dealt(rows: np.ndarray, buckets: int, by: np.ndarray | None = None) -> Iterator[tuple[int, bytes]]:
+    """The rows for each bucket, as bytes; they go by their first digit or by the values ``by``."""
     # What is known already may go anywhere; texts spread it.
     settled = (rows["role"] == KNOWN) | (rows["role"] == RIM_KNOWN)
-    to = np.where(settled, rows["text"].astype("<u8"), rows["first"]) % np.uint64(buckets)
+    to = np.where(settled, rows["text"].astype("<u8"), rows["first"] if by is None else by) % np.uint64(buckets)
     order = np.argsort(to, kind="stable")
     rows, to = rows[order], to[order]
     cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1], True]) if len(rows) else []
@@ -204,11 +222,13 @@ def _rows(found: Iterator[tuple], kinds: dict[str, pa.DataType]) -> pa.Table:
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], names=list(kinds))
 
 
-def repeated_spans(documents: DataFrame, bucket_bytes: int = 32 << 20) -> DataFrame:
+def repeated_spans(documents: DataFrame, bucket_bytes: int = 32 << 20, crowd: int = CROWD) -> DataFrame:
     """Where every text repeats: ``text_key`` and ``spans``, arrays of (start, number of strings) as bytes.
 
     Equal texts share a row.  The stretches are dealt to buckets by their first
-    digit, one for about ``bucket_bytes`` of text, and the strings at rims by their hash.
+    digit, one for about ``bucket_bytes`` of text, and so are the strings at rims, but
+    for those of crowded digits.  The driver holds the list of these, at most one for
+    every ``crowd`` stretches of the corpus: 8 bytes for some 200 KB of text.
     """
     spark = documents.sparkSession
     texts = documents.select(_text_key(F.col("text")).alias("text_key"), "text").filter(F.octet_length("text") >= WIDTH)
@@ -222,13 +242,17 @@ def repeated_spans(documents: DataFrame, bucket_bytes: int = 32 << 20) -> DataFr
             yield from _rows(_dealt(rows, buckets), {"bucket": pa.int64(), "stretches": pa.binary()}).to_batches()
 
     def sort_out(group: pa.Table) -> pa.Table:
-        repeated, rim = sorted_out(np.frombuffer(b"".join(group["stretches"].to_pylist()), STRETCH))
-        found = [*((t, b, None) for t, b in _by_text(repeated, SPAN)), *((t, None, b) for t, b in _by_text(rim, RIM))]
-        return _rows(iter(found), {"text_key": pa.int64(), "span": pa.binary(), "rim": pa.binary()})
-
-    path = fresh_dir(spark, "repeats")
-    texts.mapInArrow(find, "bucket long, stretches binary").groupBy("bucket").applyInArrow(sort_out, "text_key long, span binary, rim binary").write.parquet(path)
-    sorted_ = spark.read.schema("text_key long, span binary, rim binary").parquet(path)
+        rows = np.frombuffer(b"".join(group["stretches"].to_pylist()), STRETCH)
+        repeated, rim = sorted_out(rows)
+        many = crowded(rows, crowd).astype("<u8").tobytes()
+        found = [*((t, b, None, None) for t, b in _by_text(repeated, SPAN)), *((t, None, b, None) for t, b in _by_text(rim, RIM))]
+        found += [(None, None, None, many)] if many else []
+        return _rows(iter(found), {"text_key": pa.int64(), "span": pa.binary(), "rim": pa.binary(), "crowd": pa.binary()})
+
+    path, kinds = fresh_dir(spark, "repeats"), "text_key long, span binary, rim binary, crowd binary"
+    texts.mapInArrow(find, "bucket long, stretches binary").groupBy("bucket").applyInArrow(sort_out, kinds).write.parquet(path)
+    sorted_ = spark.read.schema(kinds).parquet(path)
+    crowds = np.sort(np.frombuffer(b"".join(r["crowd"] for r in sorted_.filter("crowd is not null").select("crowd").collect()), "<u8"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -243,7 +267,8 @@ def repeated_spans(documents: DataFrame, bucket_bytes: int = 32 << 20) -> DataFr
                 last = key
             if rims:
                 rows = gathered(strings_at(data, np.concatenate(begins), np.concatenate(keys), np.concatenate(rims)))
-                yield from _rows(_dealt(rows, buckets), {"bucket": pa.int64(), "strings": pa.binary()}).to_batches()
+                by = np.where(np.isin(rows["stretch"], crowds), rows["first"], rows["stretch"])
+                yield from _rows(_dealt(rows[list(STRING.names)].astype(STRING), buckets, by), {"bucket": pa.int64(), "strings": pa.binary()}).to_batches()
 
     def compare(group: pa.Table) -> pa.Table:
         repeated, _ = sorted_out(np.frombuffer(b"".join(group["strings"].to_pylist()), STRING))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
 from accesslens.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from accesslens.llm.repeats import MANY, PLAIN, WIDTH, drop_repeats, gathered, remove_repeats, stretches
+from accesslens.llm.repeats import MANY, PLAIN, SPAN, WIDTH, drop_repeats, gathered, remove_repeats, repeated_spans, stretches
 
 SCHEMA = "doc_id long, text string, kept string, n_chars long"
 
@@ -127,6 +127,15 @@ def test_rims_of_a_common_passage_equal_a_full_comparison(spark):
         assert {r.doc_id: r.n_removed for r in remove_repeats(table.repartition(parts)).collect()} == dict(enumerate(gone.sum(1).tolist()))
 
 
+def test_crowded_digits_change_no_result(documents):
+    def starts(crowd: int) -> dict[int, set[int]]:
+        rows = repeated_spans(documents, bucket_bytes=1 << 12, crowd=crowd).collect()
+        spans = {r["text_key"]: np.frombuffer(b"".join(r["spans"]), SPAN) for r in rows}
+        return {k: {int(s) + i for s, n in v.tolist() for i in range(n)} for k, v in spans.items()}
+
+    assert starts(0) == starts(1 << 30) != {}
+
+
 def test_second_digits_have_64_bits():
     """Stretches around one common passage differ in this digit alone, so half of it would be too little."""
     texts = in_surroundings(np.random.default_rng(8), 2000)
