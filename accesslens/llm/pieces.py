@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable, Iterable
 from itertools import islice
@@ -17,8 +18,14 @@ LONG_WORD = 2_000
 #: How byte-level vocabularies cut texts; possessive, so that long runs need no backtracking.
 BYTE_LEVEL_PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
-#: Characters outside scripts whose lower case and composed forms are the same in every Unicode release.
-RARE = regex.compile(r"[^\x00-\u058f\u2000-\u206f\u3000-\u9fff]").search
+#: Characters outside scripts whose kinds, lower case and composed forms are the same in every Unicode release.
+RARE = regex.compile(r"[^\x00-\u0557\u2000-\u206f\u3000-\u9fff]").search
+
+#: How vocabularies with word ends cut texts, and the same for texts of Latin letters, which ``re`` does faster.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN, NUMERALS, BLANKS = "a-zA-ZªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+LATIN_PARTS = re.compile(f"[{LATIN}]++|[{NUMERALS}]|'(?:s|t|re|ve|m|ll|d)|[^{LATIN}{NUMERALS}{BLANKS}]++").findall
+BEYOND_LATIN = re.compile("[^\x00-ɏ‐-‧]").search
 
 
 def byte_characters() -> list[str]:
@@ -36,6 +43,28 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+class WordCutter:
+    """Cuts normalized texts into words, as the ``tokenizers`` file at ``path`` asks for.
+
+    Letters of the newest Unicode releases are letters to some libraries only,
+    so texts with rare characters go to ``tokenizers`` itself.
+    """
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            pattern = json.load(f)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._usual = pattern == WORD_PARTS
+        self._all_scripts = regex.compile(pattern).findall
+        self._library = load_tokenizer(path).pre_tokenizer
+
+    def __call__(self, text: str) -> list[str]:
+        if not BEYOND_LATIN(text) and self._usual:
+            return LATIN_PARTS(text)
+        if not RARE(text):
+            return self._all_scripts(text)
+        return [text[a:b] for _, (a, b) in self._library.pre_tokenize_str(text)]
+
+
 class WordTable:
     """Values of words, filled in batches by ``encode`` and bounded in size.
 
@@ -88,7 +117,7 @@ class TextEncoder:
         self._words = None
         if end:
             self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
-            self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+            self._words = WordCutter(path)
             self._normalizer = load_tokenizer(path).normalizer
 
     def _normalize(self, text: str) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from accesslens.llm.arrays import in_slices
-from accesslens.llm.pieces import WordTable, byte_characters, load_tokenizer
+from accesslens.llm.pieces import WordCutter, WordTable, byte_characters, load_tokenizer
 
 NO_RANK = np.iinfo(np.int64).max
 
@@ -102,7 +102,7 @@ class TokenCounter:
             spec = json.load(f)
         model = spec["model"]
         self._normalize = load_tokenizer(path).normalizer.normalize_str
-        self._split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self._split = WordCutter(path)
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, special)))
         self._merger = RankMerger(model["vocab"], model["merges"], model["end_of_word_suffix"])

@@ -32,6 +32,8 @@ TEXTS = [
     " " * 50_000 + "x" * 50_000 + "\n" * 50_000,
     "ΟΔΟΣ ΣΑΣ. 'S we'LL DON'T’S ǅ Ⅷ½² \ufeffé",
     "<|endoftext",
+    "government\u209d x\u0558y \u058b\ua7ce1 \u088f\U000107bb",  # letters to some Unicode releases only
+    "½²x ǅ·Ⅷ а́б 1\x852\xa03 “quoted”—so… naïve",
 ]
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 SCHEMA = "doc_id long, text string, n_tokens string, length string"
