@@ -202,15 +202,22 @@ def compat_host(line: Column) -> Column:
     return F.regexp_extract(line, COMPAT_HOST_RE, 1)
 
 
-def _last_after(line: Column, mark: str, fits, take) -> Column:
+def _last_after(line: Column, mark: str, may_fit: str, fits, take) -> Column:
     """``take`` of the text behind the last ``mark`` whose following text ``fits``; '' if none does.
 
-    The texts behind each mark are tried from the end of the line backwards.
+    The line is cut at its marks once.  Only where the piece up to the next mark
+    matches ``may_fit`` is the whole text behind a mark looked at, from the end of
+    the line backwards, one at a time, until one fits.
     """
-    n = F.length(line) - F.length(F.replace(line, F.lit(mark), F.lit("")))
-    behind = F.transform(F.sequence(F.lit(1), n), lambda k: F.call_function("substring_index", line, F.lit(mark), -k))
-    found = F.get(F.transform(F.filter(behind, fits), take), F.lit(0))
-    return F.when(line.isNotNull(), F.coalesce(F.when(n > 0, found), F.lit("")))
+    pieces = F.reverse(F.slice(F.split(line, f"[{mark}]" if mark != "[" else r"\["), 2, 1 << 30))
+    places = F.filter(F.transform(pieces, lambda p, i: F.when(p.rlike(may_fit), i + 1)), lambda k: k.isNotNull())
+
+    def next_fit(found: Column, k: Column) -> Column:
+        behind = F.call_function("substring_index", line, F.lit(mark), -k)
+        return F.when(found.isNotNull(), found).otherwise(F.get(F.filter(F.array(behind), fits), F.lit(0)))
+
+    last = F.aggregate(places, F.lit(None).cast("string"), next_fit)
+    return F.when(line.isNotNull(), F.coalesce(take(last), F.lit("")))
 
 
 def compat_timestamp(line: Column) -> Column:
@@ -220,7 +227,7 @@ def compat_timestamp(line: Column) -> Column:
         around_month = F.concat(F.substring(text, 1, 3), F.substring(text, 7, 21))
         return (F.translate(around_month, "123456789", "000000000") == COMPAT_TIME_SHAPE) & F.substring(text, 4, 3).rlike(r"\A\w{3}\z")
 
-    return _last_after(line, "[", is_time, lambda text: F.substring(text, 1, 26))
+    return _last_after(line, "[", r"\A\d\d/", is_time, lambda text: F.substring(text, 1, 26))
 
 
 def compat_path(line: Column) -> Column:
@@ -234,13 +241,14 @@ def compat_path(line: Column) -> Column:
         closed = F.concat_ws(" ", F.substring(protocol, 5, 1 << 30), rest).contains('"')
         return F.get(words(text), F.lit(0)).rlike(r"\A\w+\z") & F.coalesce(protocol.startswith("HTTP") & closed, F.lit(False))
 
-    return _last_after(line, '"', is_request, lambda text: F.get(words(text), F.lit(1)))
+    target = _last_after(line, '"', r"\A\w+\s", is_request, lambda text: F.get(words(text), F.lit(1)))
+    return F.when(line.contains("HTTP"), target).otherwise(F.when(line.isNotNull(), F.lit("")))
 
 
 def compat_status(line: Column) -> Column:
     """Number right behind the last double quote that white space and a token follow."""
     token = r"^\s+(\S+)"
-    return lenient_int(_last_after(line, '"', lambda text: text.rlike(token), lambda text: F.regexp_extract(text, token, 1)))
+    return lenient_int(_last_after(line, '"', r"\A\s", lambda text: text.rlike(token), lambda text: F.regexp_extract(text, token, 1)))
 
 
 def compat_content_size(line: Column) -> Column:

@@ -607,6 +607,26 @@ SELECT s.search_id, s.tenant, CAST(len(s.low_terms) AS INTEGER) AS n_terms,
 FROM searches s LEFT JOIN hits h USING (search_id)"""
 
 # The SQL statement of each job, by query name.
+# Neighbouring page requests of a host, at most half an hour apart, with different paths.
+PAGE_FLOWS_SQL = f"""WITH {SITE_REQUESTS_CTE},
+pages AS (
+    SELECT *, lag(path) OVER w AS from_path, lag(event_time) OVER w AS before
+    FROM site_requests WHERE contains(path, 'html') AND host IS NOT NULL AND event_time IS NOT NULL
+    WINDOW w AS (PARTITION BY tenant, site, host ORDER BY event_time, line_id, path)
+)
+SELECT tenant, site, from_path, path AS to_path, count(*) AS n_steps, count(DISTINCT host) AS n_hosts
+FROM pages WHERE from_path <> path AND event_time - before <= INTERVAL 30 MINUTE GROUP BY ALL"""
+
+EXPORT_DAILY_ISSUES_SQL = f"""WITH {SITE_REQUESTS_CTE},
+daily AS (
+    SELECT tenant, site, status, path, log_date, count(*) AS n_new, min(event_time) AS first_time
+    FROM site_requests WHERE status BETWEEN 400 AND 599 GROUP BY ALL
+)
+SELECT tenant, site, status, path, log_date, CASE WHEN row_number() OVER w = 1 THEN 'open' ELSE 'update' END AS action,
+       n_new, CAST(sum(n_new) OVER w AS BIGINT) AS n_total, min(first_time) OVER w AS first_seen
+FROM daily
+WINDOW w AS (PARTITION BY tenant, site, status, path ORDER BY log_date NULLS LAST ROWS UNBOUNDED PRECEDING)"""
+
 QUERIES = {
     "parse_access_log": PARSE_ACCESS_LOG_SQL,
     "parse_access_log_compat": PARSE_ACCESS_LOG_COMPAT_SQL,
@@ -660,6 +680,8 @@ QUERIES = {
     "daily_site_traffic": DAILY_SITE_TRAFFIC_SQL,
     "host_activity": HOST_ACTIVITY_SQL,
     "issue_summary": ISSUE_SUMMARY_SQL,
+    "export_daily_issues": EXPORT_DAILY_ISSUES_SQL,
+    "page_flows": PAGE_FLOWS_SQL,
     "top_error_paths": TOP_ERROR_PATHS_SQL,
     "late_data_days": LATE_DATA_DAYS_SQL,
     "hourly_status_mix": HOURLY_STATUS_MIX_SQL,

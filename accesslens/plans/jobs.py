@@ -328,6 +328,21 @@ def archive_logs_job(spark, tables_dir, start=ARCHIVE_START, end=ARCHIVE_END):
     return archive_summary(spark, out)
 
 
+def page_flows_job(spark, tables_dir):
+    return traffic.page_flows(_site_requests(spark, tables_dir))
+
+
+def export_daily_issues_job(spark, tables_dir):
+    """Export the first days' errors, then the rest, then all once more, which adds nothing."""
+    from accesslens.plans.issues import export_issues, read_issues
+
+    out, requests = fresh_dir(spark, "issues"), _site_requests(spark, tables_dir)
+    export_issues(requests, out, until=ARCHIVE_END)
+    export_issues(requests, out)
+    export_issues(requests, out)
+    return read_issues(spark, out).select(*SITE, "status", "path", "log_date", "action", "n_new", "n_total", "first_seen")
+
+
 # -- reports ----------------------------------------------------------------------
 def read_report_job(spark, tables_dir):
     return reports.report_sizes(Tables(spark, tables_dir).saved_reports).select(

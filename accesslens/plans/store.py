@@ -10,6 +10,8 @@ Layout under one root folder (on storage every executor can reach):
   file is loaded, from which all rankings are made;
 * ``replaced_files/``: files whose rows of an earlier load no longer count;
 * ``finished_loads/``: one row for each load that is complete;
+* ``archive/``: old days in compact form, and ``retired_days/``: up to which day
+  each load's rows count there and no longer in ``requests``;
 * ``reports/``: one saved report per site, Parquet, partitioned by tenant
   and site and replaced site by site with dynamic partition overwrite.
 
@@ -21,6 +23,7 @@ the next one loads its files again.  The store assumes one writer at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Callable
@@ -111,6 +114,20 @@ FINISHED_SCHEMA = T.StructType(
     ]
 )
 
+ARCHIVE_SCHEMA = T.StructType(
+    [f for f in STORED_SCHEMA.fields if f.name not in SITE_DAY]
+    + [f for f in STORED_SCHEMA.fields if f.name in SITE_DAY]
+    + [T.StructField("retire_id", T.StringType())]
+)
+
+RETIRED_SCHEMA = T.StructType(
+    [
+        T.StructField("load_id", T.StringType()),
+        T.StructField("before", T.DateType()),
+        T.StructField("retire_id", T.StringType()),
+    ]
+)
+
 UNREGISTERED_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -150,8 +167,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def _ddl_type(dt: T.DataType) -> str:
-    return dt.simpleString()
+def _ddl_type(kind: T.DataType) -> str:
+    return kind.simpleString()
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
@@ -177,6 +194,7 @@ class LogStore:
         # Per table of site rows: its name when registered, its columns and its partitions.
         self._tables = {
             "requests": (f"accesslens_requests_{tag}", STORED_SCHEMA, [*SITE_DAY, "load_id"]),
+            "archive": (f"accesslens_archive_{tag}", ARCHIVE_SCHEMA, [*SITE_DAY, "retire_id"]),
             "ranking_counts": (f"accesslens_counts_{tag}", COUNTS_SCHEMA, ["tenant", "site"]),
             "loaded_files": (f"accesslens_loaded_{tag}", LOADED_SCHEMA, ["tenant", "site"]),
             "reports": (f"accesslens_reports_{tag}", REPORTS_SCHEMA, ["tenant", "site"]),
@@ -203,9 +221,28 @@ class LogStore:
             rows = rows.join(replaced.select(*FILE_KEY, "load_id"), [*FILE_KEY, "load_id"], "left_anti")
         return rows
 
+    def _live(self) -> DataFrame:
+        rows = self._in_force(self._read("requests", STORED_SCHEMA))
+        if path_exists(self.spark, self._path("retired_days")):
+            retired = self._read("retired_days", RETIRED_SCHEMA).groupBy("load_id").agg(F.max("before").alias("_before"))
+            old = F.coalesce(F.col("log_date") < F.col("_before"), F.lit(False))
+            rows = rows.join(retired, "load_id", "left").where(~old).drop("_before")
+        return rows
+
     def requests(self) -> DataFrame:
-        """All loaded requests, with the ``format`` of their file."""
-        return self._in_force(self._read("requests", STORED_SCHEMA)).select(*REQUEST_COLUMNS, "format")
+        """All loaded requests outside the archive, with the ``format`` of their file."""
+        return self._live().select(*REQUEST_COLUMNS, "format")
+
+    def archived(self) -> DataFrame:
+        """All requests in the archive, with the ``retire_id`` of the move that brought them."""
+        moves = self._read("retired_days", RETIRED_SCHEMA).select("retire_id").distinct()
+        rows = self._read("archive", ARCHIVE_SCHEMA).join(moves, "retire_id", "left_semi")
+        return self._in_force(rows).select(*REQUEST_COLUMNS, "format", "retire_id")
+
+    def history(self) -> DataFrame:
+        """Every loaded request, wherever it is kept: ``place`` is 'live' or 'archive'."""
+        live = self.requests().withColumn("retire_id", F.lit(None).cast("string")).withColumn("place", F.lit("live"))
+        return live.unionByName(self.archived().withColumn("place", F.lit("archive")))
 
     def loaded_files(self) -> DataFrame:
         return self._in_force(self._read("loaded_files", LOADED_SCHEMA)).select(*LOADED_SCHEMA.fieldNames())
@@ -348,6 +385,29 @@ class LogStore:
             load_id = self.load(rows, stream_id, batch_id)
         return self.load_rows(load_id)
 
+    # -- retiring --------------------------------------------------------
+    def retire_days(self, before: dt.date) -> None:
+        """Move requests of days before ``before`` to the archive; rows without a date stay.
+
+        Rows that reach such a day later join the others with the next move.
+        The archive is written first.  One file of ``retired_days`` then puts the
+        move in force for all rows at once, so that each counts in exactly one
+        place even if this breaks off.  Files of retired days under
+        ``requests/`` are no longer read and may be deleted to free their space.
+        """
+        retire_id = uuid.uuid4().hex
+        loads = self._read("finished_loads", FINISHED_SCHEMA).select("load_id", F.lit(before).alias("before"), F.lit(retire_id).alias("retire_id"))
+        old = self._live().where(F.col("log_date") < F.lit(before)).withColumn("retire_id", F.lit(retire_id))
+        (
+            old.select(*ARCHIVE_SCHEMA.fieldNames())
+            .hint("rebalance", *SITE_DAY)
+            .write.mode("append")
+            .option("compression", "zstd")
+            .partitionBy(*SITE_DAY, "retire_id")
+            .parquet(self._path("archive"))
+        )
+        self._append(loads.coalesce(1), "retired_days")
+
     # -- reports ---------------------------------------------------------
     def save_reports(self, reports: DataFrame) -> None:
         """Replace the saved report of every site present in ``reports``; others stay."""
@@ -403,7 +463,7 @@ class LogStore:
         pairs = targets.join(stored, ["tenant", "site"], "left_semi").collect()
         if pairs:
             # The manifest goes last: should this break off, the next purge finds the site again.
-            keys = ["requests", "ranking_counts", "reports", "loaded_files"]
+            keys = ["requests", "archive", "ranking_counts", "reports", "loaded_files"]
             for key in keys:
                 if not path_exists(self.spark, self._path(key)):
                     self._append(self.spark.createDataFrame([], self._tables[key][1]), key, *self._tables[key][2])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import rankings
 from accesslens.operators.sites import site_requests
-from accesslens.plans import archive, reporting
+from accesslens.plans import archive, issues, reporting
 from accesslens.plans.store import LogStore
 from sample_logs import F1, F2, F4, LINE_SCHEMA, SITE_FILES_SCHEMA, clf, frames
 
@@ -146,3 +146,48 @@ def test_archive_twice_gives_the_same_archive(spark, scratch):
     archive.archive_logs(req, out, dt.date(2025, 3, 1), dt.date(2025, 3, 5))
     assert sorted(tuple(r) for r in archive.archive_summary(spark, out).collect()) == first
     assert {r[2] for r in first} == {dt.date(2025, 3, 3), dt.date(2025, 3, 4)}
+
+
+def _places(store):
+    return {(r["place"], r["log_date"]): r["n"] for r in store.history().groupBy("place", "log_date").agg(F.count("*").alias("n")).collect()}
+
+
+def test_retired_days_are_in_one_place_even_after_a_crash(spark, scratch, monkeypatch):
+    lines, site_files = frames(spark)
+    store = _store(spark, scratch)
+    store.ingest(lines, site_files)
+    everything = {("live", dt.date(2025, 3, 3)): 4, ("live", dt.date(2025, 3, 4)): 3, ("live", dt.date(2025, 3, 5)): 2, ("live", None): 4}
+    assert _places(store) == everything
+
+    def crash(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LogStore, "_append", crash)
+        with pytest.raises(OSError, match="made-up"):
+            store.retire_days(dt.date(2025, 3, 4))
+    assert _places(store) == everything
+    for _ in range(2):  # the second time changes nothing
+        store.retire_days(dt.date(2025, 3, 4))
+        assert _places(store) == {("archive" if day == dt.date(2025, 3, 3) else place, day): n for (place, day), n in everything.items()}
+    store.purge(spark.createDataFrame([(1, "a@example.org", "007")], "request_id long, tenant string, site string"))
+    assert ("archive", dt.date(2025, 3, 3)) not in _places(store)
+
+
+def test_issues_open_once_and_late_days_add_up(spark, scratch):
+    lines, site_files = frames(spark)
+    requests = site_requests(lines, site_files)
+    later = requests.where("path = '/index.html' and status = 404").withColumn("log_date", F.date_add("log_date", 5)).withColumn("event_time", F.lit(None).cast("timestamp"))
+    both = requests.unionByName(later).unionByName(later)
+    out = f"{scratch}/issues-{uuid.uuid4().hex[:8]}"
+    issues.export_issues(both, out, until=dt.date(2025, 3, 4))
+    # An export that broke off: documents without the file that puts them in force.
+    issues.read_issues(spark, out).drop("export_id").write.mode("append").json(f"{out}/documents/log_date=2025-03-08/export_id=cut")
+    issues.export_issues(both, out)
+    issues.export_issues(both, out)
+    got = {(r["path"], r["log_date"].day): (r["action"], r["n_new"], r["n_total"], r["first_seen"]) for r in issues.read_issues(spark, out).collect()}
+    at = dt.datetime(2025, 3, 3, 10)
+    assert got == {
+        ("/index.html", 3): ("open", 1, 1, at), ("/b.html", 3): ("open", 1, 1, at),
+        ("/index.html", 8): ("update", 2, 3, at), ("/y", 5): ("open", 1, 1, dt.datetime(2025, 3, 5, 10)),
+    }
