@@ -133,6 +133,13 @@ REFERER_LINE_RE = (
 )
 
 
+# What stands behind the request in a combined-format line: status, size if any,
+# then the quoted referer and agent.
+COMBINED_TAIL_RE = (
+    r"(?s)^\s*+\S++\s++\S++\s++\S++\s++\[[^\]]*+\]\s++\"(?:[^\"\\]++|\\.)*+\"\s++"
+    r"\d{3}(?:\s++(?:\d++|-))?\s++\"((?:[^\"\\]++|\\.)*+)\"\s++\"((?:[^\"\\]++|\\.)*+)\"(?=\s|$)"
+)
+
 _REFERER_MARK = _MARK + _SEP
 
 

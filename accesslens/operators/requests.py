@@ -67,6 +67,19 @@ def parse_referer(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return staged.select(*keep, F.inline(F.array(parsed)))
 
 
+def combined_requests(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Parsed requests of combined-format lines, with ``referer`` and ``agent`` as written; other lines are left out.
+
+    These are the lines that parse by the clean grammar and name both after
+    the status and the optional size, in double quotes.
+    """
+    line = F.col(line_col)
+    quoted = lines.where(line.rlike(parsing.COMBINED_TAIL_RE))
+    fields = [F.regexp_extract(line, parsing.COMBINED_TAIL_RE, k).alias(name) for k, name in ((1, "referer"), (2, "agent"))]
+    kept = [c for c in lines.columns if c not in ("referer", "agent")]
+    return parse_access_log(quoted.select(*kept, *fields), line_col).where("parse_ok")
+
+
 def fill_missing(requests: DataFrame, value: int = 0) -> DataFrame:
     """Replace null status and null content_size by ``value``; strings stay as they are."""
     return requests.fillna(value, subset=["status", "content_size"])

@@ -617,6 +617,31 @@ pages AS (
 SELECT tenant, site, from_path, path AS to_path, count(*) AS n_steps, count(DISTINCT host) AS n_hosts
 FROM pages WHERE from_path <> path AND event_time - before <= INTERVAL 30 MINUTE GROUP BY ALL"""
 
+# Behind status and size: referer and agent, each in double quotes.
+_AGENT_RE = r'^\s*\S+\s+\S+\s+\S+\s+\[[^\]]+\]\s+"(?:[^"\\]|\\.)*"\s+\d\d\d(?:\s+(?:\d+|-))?\s+"((?:[^"\\]|\\.)*)"\s+"((?:[^"\\]|\\.)*)"(?:\s|$)'
+AGENTS_CTE = f"""{PARSED_CTE},{MEMBERS_CTE},
+with_agents AS (
+    SELECT source_file, host, path, status, event_time, regexp_extract(line, {_q("(?s)" + _AGENT_RE)}, 1) AS referer,
+           regexp_extract(line, {_q("(?s)" + _AGENT_RE)}, 2) AS agent
+    FROM parsed WHERE parse_ok AND regexp_matches(line, {_q("(?s)" + _AGENT_RE)})
+    UNION ALL
+    SELECT source_file, host, url, response, make_timestamp("time" * 1000000), referer, useragent FROM tsv_requests
+),
+site_agents AS (SELECT m.tenant, m.site, a.* FROM with_agents a JOIN members m USING (source_file))"""
+
+AGENT_FAMILIES_SQL = f"""WITH {AGENTS_CTE},
+named AS (SELECT *, lower(regexp_replace(agent, '^\\s+|\\s+$', '', 'g')) AS name FROM site_agents)
+SELECT tenant, site, CAST(event_time AS DATE) AS log_date,
+       CASE WHEN coalesce(name, '') IN ('', '-') THEN 'empty' WHEN regexp_matches(name, 'bot|crawl|spider') THEN 'crawler'
+            WHEN regexp_matches(name, '^(mozilla|opera)/') THEN 'browser' ELSE 'library' END AS family,
+       count(*) AS n_requests
+FROM named GROUP BY ALL"""
+
+BROKEN_LINKS_SQL = f"""WITH {AGENTS_CTE}
+SELECT tenant, site, path, referer, count(*) AS n_requests, count(DISTINCT host) AS n_hosts, max(event_time) AS last_seen
+FROM site_agents WHERE status = 404 AND path IS NOT NULL AND referer <> '-' AND regexp_matches(referer, '\\S')
+GROUP BY ALL"""
+
 EXPORT_DAILY_ISSUES_SQL = f"""WITH {SITE_REQUESTS_CTE},
 daily AS (
     SELECT tenant, site, status, path, log_date, count(*) AS n_new, min(event_time) AS first_time
@@ -682,6 +707,8 @@ QUERIES = {
     "issue_summary": ISSUE_SUMMARY_SQL,
     "export_daily_issues": EXPORT_DAILY_ISSUES_SQL,
     "page_flows": PAGE_FLOWS_SQL,
+    "agent_families": AGENT_FAMILIES_SQL,
+    "broken_links": BROKEN_LINKS_SQL,
     "top_error_paths": TOP_ERROR_PATHS_SQL,
     "late_data_days": LATE_DATA_DAYS_SQL,
     "hourly_status_mix": HOURLY_STATUS_MIX_SQL,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import approx, detect, quality, rankings, reports, search, sites, traffic
 from accesslens.operators.requests import (
+    combined_requests,
     error_requests,
     fill_missing,
     missing_size_rows,
@@ -332,6 +333,23 @@ def page_flows_job(spark, tables_dir):
     return traffic.page_flows(_site_requests(spark, tables_dir))
 
 
+def _requests_with_agents(spark, tables_dir):
+    """Combined-format lines and tab-separated rows, with referer and agent."""
+    require_utc(spark)
+    t = Tables(spark, tables_dir)
+    columns = ["source_file", "host", "path", "status", "event_time", "referer", "agent"]
+    clf = combined_requests(t.log_lines.select("source_file", "line")).select(*columns)
+    return clf.unionByName(tsv_to_requests(t.tsv_requests).withColumnRenamed("useragent", "agent").select(*columns))
+
+
+def agent_families_job(spark, tables_dir):
+    return traffic.agent_families(_requests_with_agents(spark, tables_dir), Tables(spark, tables_dir).site_files)
+
+
+def broken_links_job(spark, tables_dir):
+    return traffic.broken_links(_requests_with_agents(spark, tables_dir), Tables(spark, tables_dir).site_files)
+
+
 def export_daily_issues_job(spark, tables_dir):
     """Export the first days' errors, then the rest, then all once more, which adds nothing."""
     from accesslens.plans.issues import export_issues, read_issues
