@@ -2,12 +2,14 @@
 
 Each stage takes what the one before it kept, as a stored table, and returns a
 table with the columns of ``documents``; the last returns the places of all
-pieces in the sequences.  ``run`` stores the stages under the session's shared
-folder, so a failed run can go on from the last one stored.
+pieces in the sequences.  ``run`` stores every stage, so that a failed run can go on
+from the last complete one.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.llm.mixing import draw_mix
@@ -16,6 +18,7 @@ from accesslens.llm.packing import pack_documents
 from accesslens.llm.quality_model import fit_quality_model, score_quality
 from accesslens.llm.queries import read, tokenizer
 from accesslens.llm.repeats import drop_repeats
+from accesslens.plans.store import path_exists
 from accesslens.session import fresh_dir
 
 
@@ -54,11 +57,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents`` of ``sf_dir``."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        path = fresh_dir(spark, "stage")
-        stage(spark, docs, sf_dir).write.parquet(path)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the table ``documents`` of ``sf_dir``.
+
+    The stages are stored below ``folder``, a new one by default.  Called again
+    with the folder of a run that broke off, it goes on behind the last complete
+    stage.
+    """
+    docs, folder = read(spark, sf_dir, "documents"), folder or fresh_dir(spark, "stages")
+    for number, (_, stage) in enumerate(STAGES, 1):
+        # What a stage left when it broke off stays, and the next attempt writes beside it.
+        paths = (f"{folder}/{number}-{attempt}" for attempt in count())
+        path = next(p for p in paths if path_exists(spark, f"{p}/_SUCCESS") or not path_exists(spark, p))
+        if not path_exists(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
