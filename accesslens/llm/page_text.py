@@ -61,6 +61,10 @@ def _names(attributes: str) -> tuple[set[str], set[str]]:
     return roles, names
 
 
+#: Elements that hold one piece of text.  Inside articles they stay, even if many pages have the same.
+SINGLE = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd tr td th caption pre blockquote figcaption".split())
+
+
 class _Open:
     """An element that is still open: its tag, the parts of its subtree, and where its blocks begin."""
 
@@ -75,7 +79,7 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
     """The text blocks of a page, and a hash for each of its block-level subtrees.
 
     Subtrees whose hash is in ``template`` lose their text, unless they are or hold
-    the article.  Where a page marks an article that has text, only that counts.  An
+    the article, or are a single heading, paragraph, list item or row inside it.  Where a page marks an article that has text, only that counts.  An
     article inside an element with a dropped name counts if there is no other,
     and beside a main part that has less text.
     """
@@ -99,7 +103,8 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
         if top.tag not in INLINE and top.tag not in ("html", "body"):
             number = int.from_bytes(digest, "little", signed=True)
             hashes.add(number)
-            if number in template and not top.around and top.article <= stack[-1].article:
+            said = top.tag in SINGLE and top.article > UNMARKED
+            if number in template and not said and not top.around and top.article <= stack[-1].article:
                 del blocks[top.first :]
 
     def add(piece: str) -> None:

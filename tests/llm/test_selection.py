@@ -182,3 +182,11 @@ def test_empty_tables(spark):
     assert apply_quality_rules(none).count() == mix_sources(none).count() == 0
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
     assert extract_page_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_headings_and_items_of_articles_stay_though_they_recur(spark):
+    box = "<div class=promo><p>Get our letter</p><a href=/join>Join</a></div>"
+    page = "<html><body><article><h1>Dish {k}</h1><h2>Ingredients</h2><ul><li>Salt</li><li>Root {k}</li></ul>{box}<p>Cook it {k} hours.</p></article></body></html>"
+    rows = [(k, f"https://food.example/{k}", page.format(k=k, box=box)) for k in range(8)]
+    found = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Dish {k}\nIngredients\nSalt\nRoot {k}\nCook it {k} hours." for k in range(8)}
