@@ -9,6 +9,7 @@ adverts, comments and the like.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -20,13 +21,11 @@ from pyspark.sql import functions as F
 from accesslens.llm.arrays import in_slices
 from accesslens.session import fresh_dir
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
-    re.IGNORECASE | re.DOTALL,
-)
+OPENING = re.compile(r"<(?:(/?)([a-z][a-z0-9:-]*+)|[!?])", re.IGNORECASE)
+#: The rest of a tag: a ">" inside quotes does not end it.
+ATTRIBUTES = re.compile(r"((?:\"[^\"]*+\"|'[^']*+'|[^'\">]++)*+)>")
+#: Elements whose content is no markup, or no part of the page's text.
+UNREAD = {tag: re.compile(rf"</{tag}\s*+>", re.IGNORECASE) for tag in "script style title textarea noscript template iframe svg".split()}
 NAMED = re.compile(r"(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
@@ -65,6 +64,39 @@ def _names(attributes: str) -> tuple[set[str], set[str]]:
 SINGLE = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd tr td th caption pre blockquote figcaption".split())
 
 
+def markup(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """The markup of a page in order: start, end, tag in lower case, whether it closes the element, attributes.
+
+    Comments, declarations and elements that are not read have an empty tag.  The
+    page is passed over once, however broken: where quotes do not pair up to the
+    end, they no longer count, and behind the last ">" no tag is looked for.
+    """
+    at, paired = 0, True
+    while found := OPENING.search(html, at):
+        start, at = found.span()
+        if html.startswith("<!--", start):
+            at = html.find("-->", start + 4) + 3
+            if at == 2:
+                at = len(html)
+            yield start, at, "", False, ""
+            continue
+        whole = ATTRIBUTES.match(html, at) if paired and found[2] else None
+        end = whole.end() if whole else html.find(">", at) + 1
+        paired &= whole is not None or not found[2]
+        if not end:
+            start = html.find("<!--", at)
+            if start >= 0:
+                yield start, len(html), "", False, ""
+            return
+        tag, attributes, at = (found[2] or "").lower(), html[at : end - 1], end
+        if tag in UNREAD and not found[1]:
+            if tag != "svg" or not attributes.endswith("/"):
+                closing = UNREAD[tag].search(html, at)
+                at = closing.end() if closing else len(html)
+            tag = ""
+        yield start, at, tag, bool(found[1]), attributes
+
+
 class _Open:
     """An element that is still open: its tag, the parts of its subtree, and where its blocks begin."""
 
@@ -86,6 +118,7 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
     blocks: list[tuple[int, str]] = []
     hashes: set[int] = set()
     stack = [_Open("", 0, 0, UNMARKED)]
+    still_open: Counter[str] = Counter()
     text: list[str] = []
 
     def flush() -> None:
@@ -97,6 +130,7 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
         if stack[-1].tag not in INLINE:
             flush()
         top = stack.pop()
+        still_open[top.tag] -= 1
         digest = blake2b("\x00".join([top.tag, *top.parts]).encode("utf-8", "replace"), digest_size=8).digest()
         stack[-1].parts.append(digest.hex())
         stack[-1].around |= top.around or top.article > stack[-1].article
@@ -114,14 +148,13 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
                 text.append(piece)
 
     at = 0
-    for found in MARKUP.finditer(html):
-        add(html[at : found.start()])
-        at = found.end()
-        ending, tag, attributes = found.group(2), (found.group(3) or "").lower(), found.group(4)
+    for start, end, tag, ending, attributes in markup(html):
+        add(html[at:start])
+        at = end
         if not tag:
             continue
         if ending:
-            if any(e.tag == tag for e in reversed(stack)):
+            if still_open[tag]:
                 while stack[-1].tag != tag:
                     close()
                 close()
@@ -152,6 +185,7 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
         elif not dropped and article != HIDDEN:
             article = max(article, marked)
         stack.append(_Open(tag, len(blocks), dropped, article))
+        still_open[tag] += 1
     add(html[at:])
     while len(stack) > 1:
         close()
@@ -204,6 +238,9 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by one line feed; white space inside a block is one blank.
     Null and empty pages, and pages of menus alone, have the empty text.  Pages
     whose address names no host have no site template.  Other columns are left out.
+
+    Templates are stored before they meet the pages.  So Spark knows their size and
+    sends small ones to all tasks, and the pages of a large host stay spread.
     """
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,5 +255,8 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
             )
 
     with_host = pages.select("page_id", "url", "html", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
-    joined = with_host.join(site_templates(with_host), "host", "left").select("page_id", "url", "html", "template")
+    path = fresh_dir(pages.sparkSession, "templates")
+    site_templates(with_host).write.parquet(path)
+    templates = pages.sparkSession.read.schema("host string, template array<long>").parquet(path)
+    joined = with_host.join(templates, "host", "left").select("page_id", "url", "html", "template")
     return joined.mapInArrow(texts, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long")

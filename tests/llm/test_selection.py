@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -190,3 +191,21 @@ def test_headings_and_items_of_articles_stay_though_they_recur(spark):
     rows = [(k, f"https://food.example/{k}", page.format(k=k, box=box)) for k in range(8)]
     found = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {k: f"Dish {k}\nIngredients\nSalt\nRoot {k}\nCook it {k} hours." for k in range(8)}
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["<a ", "<script ", "<!", "<a '", '<a <a ">"', "<!--", '<p class="'],
+)
+def test_broken_markup_is_read_in_one_pass(unit):
+    # Made-up pages: a megabyte of tags or quotes that never end.  Reading them anew from every tag would take hours.
+    started = time.monotonic()
+    assert read_page("<p>Before</p>" + unit * (1_000_000 // len(unit)))[0][0] == "Before"
+    deep = "<div>" * 50_000 + "</b>" * 50_000 + "<p>Inside</p>"
+    assert read_page(deep)[0] == ["Inside"]
+    assert time.monotonic() - started < 30
+
+
+def test_markup_that_is_not_closed():
+    assert read_page('<p title="a > b">One<svg viewBox="0"/> two<p>Three <b id=x>four</b> <!-- five')[0] == ["One two", "Three four"]
+    assert read_page("1 < 2 <p>x</p><i")[0] == ["1 < 2", "x", "<i"]
