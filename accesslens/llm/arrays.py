@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.arange(256, dtype=np.uint8)
