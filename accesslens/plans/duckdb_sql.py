@@ -157,6 +157,12 @@ SELECT source_file, term, count(DISTINCT row) AS n_lines, count(*) AS n_occurren
        min(line_no) AS first_line_no, max(line_no) AS last_line_no
 FROM words GROUP BY source_file, term"""
 
+BUILD_SUBSTRING_INDEX_SQL = """WITH triples AS (
+    SELECT source_file, row, unnest(list_transform(range(1, length(low) - 1), lambda i: substring(low, i, 3))) AS triple
+    FROM (SELECT source_file, lower(line) AS low, row_number() OVER () AS row FROM log_lines)
+)
+SELECT source_file, triple, count(DISTINCT row) AS n_lines FROM triples GROUP BY source_file, triple"""
+
 # -- counts and rankings -------------------------------------------------------------
 MISSING_SIZE_BY_STATUS_SQL = f"""WITH {PARSED_CTE}
 SELECT status, count(*) AS count FROM parsed WHERE content_size IS NULL GROUP BY status"""
@@ -252,6 +258,22 @@ SELECT row_id, source_file, host,
               coalesce(CAST(bytes AS VARCHAR), ''), coalesce(referer, ''), coalesce(useragent, '')) AS line
 FROM tsv"""
 
+SITE_OUTAGES_SQL = f"""WITH {PARSED_CTE},{MEMBERS_CTE},{TSV_REQUESTS_CTE},
+known AS (
+    SELECT m.tenant, m.site, r.* EXCLUDE (source_file)
+    FROM (SELECT source_file, host, status, event_time FROM parsed UNION ALL SELECT source_file, host, status, event_time FROM tsv) r
+    JOIN members m USING (source_file)
+),
+answered AS (SELECT DISTINCT tenant, site, event_time FROM known WHERE status < 500 AND event_time IS NOT NULL),
+gaps AS (
+    SELECT tenant, site, event_time AS last_answered, lead(event_time) OVER (PARTITION BY tenant, site ORDER BY event_time) AS next_answered
+    FROM answered
+)
+SELECT g.*, count(f.status) AS n_failed, count(DISTINCT f.host) AS n_hosts
+FROM gaps g LEFT JOIN known f ON f.tenant = g.tenant AND f.site = g.site AND f.status BETWEEN 500 AND 599
+    AND f.event_time > g.last_answered AND f.event_time < g.next_answered
+WHERE g.next_answered - g.last_answered >= INTERVAL 60 MINUTE GROUP BY ALL"""
+
 TSV_FILE_REPORT_SQL = f"""WITH {TSV_REQUESTS_CTE},{_section_rankings("tsv", "source_file")}
 SELECT source_file, section, rank, name, value FROM ranked"""
 
@@ -689,6 +711,8 @@ QUERIES = {
     "account_sites": ACCOUNT_SITES_SQL,
     "site_data_version": SITE_DATA_VERSION_SQL,
     "build_search_index": BUILD_SEARCH_INDEX_SQL,
+    "build_substring_index": BUILD_SUBSTRING_INDEX_SQL,
+    "site_outages": SITE_OUTAGES_SQL,
     "site_name_collisions": SITE_NAME_COLLISIONS_SQL,
     "ingest_site_logs": INGEST_SITE_LOGS_SQL,
     "report_status": REPORT_STATUS_SQL,

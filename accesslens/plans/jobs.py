@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.operators import approx, detect, quality, rankings, reports, search, sites, traffic
+from accesslens.operators import approx, detect, outages, quality, rankings, reports, search, sites, traffic
 from accesslens.operators.requests import (
     combined_requests,
     error_requests,
@@ -27,6 +27,7 @@ from accesslens.operators.requests import (
 )
 from accesslens.plans import reporting
 from accesslens.plans.store import LogStore
+from accesslens.plans.substring_index import SubstringIndex
 from accesslens.plans.word_index import WordIndex
 from accesslens.session import fresh_dir, require_utc
 from accesslens.sources.tables import Tables
@@ -121,6 +122,13 @@ def build_search_index_job(spark, tables_dir):
     return index.terms()
 
 
+def build_substring_index_job(spark, tables_dir):
+    """Index all triples of characters of the log lines in a fresh folder, then count each file's lines from it."""
+    index = SubstringIndex(spark, fresh_dir(spark, "substring-index"))
+    index.add(Tables(spark, tables_dir).log_lines)
+    return index.triples()
+
+
 # -- counts and rankings ----------------------------------------------------
 def missing_size_by_status_job(spark, tables_dir):
     return rankings.missing_size_by_status(_parsed(spark, tables_dir))
@@ -432,6 +440,13 @@ def issue_summary_job(spark, tables_dir):
     return traffic.issue_summary_from_files(_file_requests(spark, tables_dir), site_files)
 
 
+def site_outages_job(spark, tables_dir):
+    """When each site answered nobody for an hour or more, by access logs and tab-separated logs together."""
+    t, columns = Tables(spark, tables_dir), ["source_file", "host", "status", "event_time"]
+    requests = _file_requests(spark, tables_dir).select(*columns).unionByName(tsv_to_requests(t.tsv_requests).select(*columns))
+    return outages.site_outages(requests, t.site_files)
+
+
 def hourly_status_mix_job(spark, tables_dir):
     site_files = Tables(spark, tables_dir).site_files
     return traffic.hourly_status_mix_from_files(_file_requests(spark, tables_dir), site_files)

@@ -73,6 +73,8 @@ def postings(lines: DataFrame) -> DataFrame:
 class WordIndex:
     """An index under ``root`` that grows file by file."""
 
+    postings = staticmethod(postings)
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
@@ -87,7 +89,7 @@ class WordIndex:
         """Index the files of ``lines`` that the index lacks; files are taken as complete."""
         added = uuid.uuid4().hex
         new = lines.join(self.files().select("source_file"), "source_file", "left_anti")
-        rows = postings(new).withColumn("added", F.lit(added)).withColumn("bucket", _bucket(F.col("term")))
+        rows = self.postings(new).withColumn("added", F.lit(added)).withColumn("bucket", _bucket(F.col("term")))
         (
             rows.select(*POSTINGS_SCHEMA.fieldNames())
             .hint("rebalance", "bucket")
