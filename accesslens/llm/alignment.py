@@ -31,6 +31,10 @@ from accesslens.session import fresh_dir
 
 #: Texts of one chunk hold about this many bytes; a longer text is a chunk of its own.
 CHUNK_BYTES = 2 << 20
+#: So many bytes of a chunk are aligned at once, which takes about a hundred times as much memory.
+PART_BYTES = 1 << 18
+#: Chunks of a stored file.  Spark reads thousands of rows of a file at once, and each chunk is a row of several MB.
+CHUNKS_PER_FILE = 16
 PER_TEXT = "doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, digests array<string>"
 CHUNK = f"chunk long, {PER_TEXT}, pairs array<long>, counts array<long>, links binary"
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -148,7 +152,9 @@ def align_documents(documents: DataFrame, a_path: str, b_path: str) -> DataFrame
         both = _tokenizers(a_path, b_path)
         chunk = TaskContext.get().partitionId() << 32
         for batch in (part for whole in batches for part in in_slices(whole, 1, CHUNK_BYTES)):
-            numbers, digests, links, _ = align_texts(both, [t or "" for t in batch.column(1).to_pylist()])
+            parts = [align_texts(both, [t or "" for t in part.to_pylist()]) for part in in_slices(batch.column(1), most=PART_BYTES)]
+            numbers, links = np.concatenate([p[0] for p in parts], axis=1), np.concatenate([p[2] for p in parts])
+            digests = [d for p in parts for d in p[1]]
             pairs, places, counts = np.unique(links, return_inverse=True, return_counts=True)
             # Frequent pairs get small places, and bytes of equal weight lie together, which packs well.
             common = np.argsort(-counts, kind="stable")
@@ -176,7 +182,8 @@ def align_documents(documents: DataFrame, a_path: str, b_path: str) -> DataFrame
     spark = documents.sparkSession
     size_b = sentencepiece.SentencePieceProcessor(model_file=b_path).vocab_size()
     path = fresh_dir(spark, "aligned")
-    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(chunks, CHUNK).write.option("compression", "zstd").parquet(path)
+    found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(chunks, CHUNK)
+    found.write.option("compression", "zstd").option("maxRecordsPerFile", CHUNKS_PER_FILE).parquet(path)
     stored = spark.read.schema(CHUNK).parquet(path)
     listed = stored.select("chunk", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "p")).select("chunk", "place", "p.pairs", "p.counts")
     totals = listed.groupBy("pairs").agg(F.sum("counts").alias("count"))

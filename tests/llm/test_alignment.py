@@ -11,8 +11,10 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from accesslens.llm import alignment
 from accesslens.llm.alignment import align, align_documents
 from accesslens.llm.pieces import byte_characters, load_tokenizer
+from accesslens.session import fresh_dir
 
 # Made-up texts: special strings, scripts that fall apart into bytes, and white space of all kinds.
 TEXTS = [None, "", " ", "plain words, plainly", "<|endoftext|></s><0x41>", "日本 👩‍💻 naïve\t\n\n  x ", "ab" * 3000, "plain words again", "▁ sign", "é \x00 ﬁ"]
@@ -62,6 +64,16 @@ def test_documents_equal_brute_force(spark):
     assert got == sorted(((i, *e) for i, e in zip(ids, expected, strict=True)), key=str)
 
 
+def test_stored_files_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "CHUNK_BYTES", 1)
+    folders = []
+    monkeypatch.setattr(alignment, "fresh_dir", lambda *a: folders.append(fresh_dir(*a)) or folders[-1])
+    documents = spark.range(50).selectExpr("id AS doc_id", "'some words' AS text").coalesce(1)
+    assert align_documents(documents, *[os.path.join(os.environ["TOKENIZER_DIR"], n) for n in NAMES]).count() == 50
+    per_file = spark.read.parquet(folders[0]).groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in per_file) == 50 and max(r["count"] for r in per_file) <= alignment.CHUNKS_PER_FILE
+
+
 def test_no_documents(spark):
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in NAMES]
     assert align_documents(spark.createDataFrame([], "doc_id long, text string"), *paths).count() == 0
