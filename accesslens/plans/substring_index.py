@@ -7,12 +7,17 @@ terms find them too.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.llm.arrays import in_slices, utf8
 from accesslens.operators.search import search_logs
 from accesslens.plans import word_index
-from accesslens.plans.word_index import WordIndex
+from accesslens.plans.word_index import WordIndex, in_file_order, posting_lists
 
 #: Every three neighbouring characters; each match moves on by one whole character.
 TRIPLE_RE = r"(?s)(?=(...))."
@@ -25,28 +30,60 @@ def triples(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TRIPLE_RE), F.lit(1)))
 
 
-def triple_postings(lines: DataFrame) -> DataFrame:
-    """The triples of ``lines`` (source_file, line_no, line_id, line): one row per triple, file and block of lines.
+def lists_of(lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of ``LISTS`` for the triples of ``lines``, whose texts are in lower case."""
+    data, bounds = utf8(lines["line"])
+    text = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    bounds = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][bounds]
+    if not len(text):
+        return
+    # Characters are numbered from 1; 0 stands behind the end of lines with one or two.
+    used = np.flatnonzero(np.bincount(text))
+    base = len(used) + 1
+    if base**3 * lines.num_rows >= 1 << 63:
+        half = lines.num_rows // 2
+        yield from lists_of(lines.slice(0, half))
+        yield from lists_of(lines.slice(half))
+        return
+    number = np.zeros(int(used[-1]) + 1, np.int64)
+    number[used] = np.arange(1, base)
+    code = np.r_[number[text], 0, 0]
+    lengths = np.diff(bounds)
+    row = np.repeat(np.arange(lines.num_rows), lengths)
+    left = bounds[1:][row] - np.arange(len(text))  # characters up to the end of the line
+    starts = np.flatnonzero((left > 2) | ((lengths[row] < 3) & (left == lengths[row])))
+    second, third = (np.where(left[starts] > k, code[starts + k], 0) for k in (1, 2))
+    term, columns = posting_lists(lines, (code[starts] * base + second) * base + third, row[starts])
+    # The triples as texts again.
+    codes = np.stack([term // base**2, term // base % base, term % base], axis=1)
+    parts, held = np.r_[0, used][codes], codes > 0
+    sizes = np.where(held, 1 + (parts > 0x7F) + (parts > 0x7FF) + (parts > 0xFFFF), 0).sum(axis=1)
+    written = parts[held].astype("<u4").tobytes().decode("utf-32-le").encode()
+    offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+    terms = pa.Array.from_buffers(pa.string(), len(term), [None, pa.py_buffer(offsets), pa.py_buffer(written)])
+    columns[2] = pa.nulls(len(term), pa.int64())
+    yield pa.RecordBatch.from_arrays([terms, *columns], word_index.LIST_COLUMNS)
+
+
+def triple_lists(lines: DataFrame) -> DataFrame:
+    """The triples of ``lines`` (source_file, line_no, line_id, line): rows as of the word index.
 
     Every row of ``lines`` counts, repeated ones too.  ``n_occurrences`` is null:
-    only lines are counted.
+    only lines are counted.  Only the lines are shuffled, not their triples.
     """
-    held = F.when(F.length("line") < 3, F.array(F.lower("line"))).otherwise(triples(F.col("line")))
-    block = F.floor(F.col("line_no") / word_index.BLOCK_LINES).alias("block")
-    rows = lines.select("source_file", "line_no", "line_id", block, F.explode(held).alias("term"))
-    return rows.groupBy("source_file", "term", "block").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.lit(None).cast("long").alias("n_occurrences"),
-        F.min("line_no").alias("first_line_no"),
-        F.max("line_no").alias("last_line_no"),
-        F.sort_array(F.collect_list("line_id")).alias("line_ids"),
-    )
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_slices(batch, 3):
+                yield from lists_of(part)
+
+    return in_file_order(lines).withColumn("line", F.lower("line")).mapInArrow(lists, word_index.LISTS)
 
 
 class SubstringIndex(WordIndex):
     """An index of triples under ``root`` that grows file by file."""
 
-    postings = staticmethod(triple_postings)
+    lists = staticmethod(triple_lists)
 
     def triples(self) -> DataFrame:
         """Per file and triple: n_lines, the number of its lines that hold the triple."""
@@ -66,14 +103,13 @@ class SubstringIndex(WordIndex):
         found = self._postings()
         if parts:
             found = found.where(F.col("bucket").isin(sorted({r["bucket"] for r in parts})) & F.col("term").isin([r["part"] for r in parts]))
-            found = found.withColumn("part", F.col("term"))
         else:
             parts = given.select(F.lower("term").alias("part")).distinct().collect()
             if not parts:
                 return None
             inside = F.filter(F.array(*[F.lit(r["part"]) for r in parts]), lambda part: F.contains(F.col("term"), part))
-            found = found.withColumn("part", F.explode(inside))
-        per_line = found.select("source_file", "part", F.explode("line_ids").alias("line_id")).distinct()
+            found = found.withColumn("term", F.explode(inside))
+        per_line = word_index.unpacked(found).select("source_file", "term", F.explode("line_ids").alias("line_id")).distinct()
         return per_line.groupBy("source_file", "line_id").count().where(F.col("count") == len(parts)).drop("count")
 
     def search(self, lines: DataFrame, terms: list[str]) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 import pytest
 
 from accesslens.operators.search import search_logs
 from accesslens.plans.substring_index import SubstringIndex
+from accesslens.plans.word_index import WordIndex, pack, unpack
 from accesslens.sources.tables import Tables
 
 SCHEMA = "line_id long, source_file string, line_no int, line string"
@@ -45,6 +47,19 @@ def test_searches_equal_a_full_search(spark, index, terms):
     )
 
 
+def test_only_lines_are_shuffled(spark):
+    lines = spark.createDataFrame(LINES, SCHEMA)
+    for lists in (SubstringIndex.lists, WordIndex.lists):
+        plan = lists(lines)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan and plan.index("MapInArrow") < plan.index("Repartition")
+
+
+def test_packed_ids_come_back():
+    ids = np.array([0, 63, -64, 64, 1 << 40, -(1 << 62), (1 << 62) - 1, 5], np.int64)
+    packed, sizes = pack(ids)
+    assert unpack(packed).tolist() == ids.tolist() and sizes.tolist()[:4] == [1, 1, 1, 2] and sizes.sum() == len(packed)
+
+
 def test_searches_of_stored_lines(spark, small, index):
     lines = Tables(spark, small).log_lines
     index.add(lines)
