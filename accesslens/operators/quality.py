@@ -57,7 +57,8 @@ def compat_clean_differences(lines: DataFrame) -> DataFrame:
     white-space character, and sizes compare as bigint; nulls equal nulls.
     """
     line = F.col("line")
-    parsed = parse_access_log(lines.select("line"))
+    # Spread evenly first, as for the original field rules alone.
+    parsed = parse_access_log(lines.select("line").hint("rebalance"))
     clean = {f: F.col(f) for f in FIELDS}
     compat = parsing.compat_fields(line)
 

@@ -28,6 +28,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("name", ["parse_access_log_compat", "compat_clean_differences"])
+def test_original_field_rules_run_on_spread_lines(spark, small, name):
+    plan = getattr(jobs, f"{name}_job")(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan
+
+
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_python_evaluation(spark, small, name):
     plan = _plan(getattr(jobs, f"{name}_job")(spark, small))
