@@ -51,6 +51,13 @@ def test_site_rankings_scan_lines_once(spark, small):
     assert _scans(final, "log_lines") == 1
 
 
+def test_page_flows_parse_lines_once(spark, small):
+    df = jobs.page_flows_job(spark, small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert _scans(final, "log_lines") == 1
+
+
 def test_top_files_reads_only_the_line(spark, small):
     plan = _plan(jobs.top_files_job(spark, small))
     schemas = re.findall(r"FileScan parquet [^\n]*log_lines\.parquet[^\n]*ReadSchema: (struct<[^>]*>)", plan)
