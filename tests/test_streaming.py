@@ -40,6 +40,13 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def test_arriving_lines_are_spread_over_tasks(spark, scratch):
+    (landing,) = _paths(scratch, "landing")
+    frames(spark)[0].write.parquet(landing)
+    plan = live.line_batch_stream(spark, landing)._jdf.queryExecution().analyzed().toString()
+    assert "RebalancePartitions" in plan
+
+
 def test_tail_logs_each_line_once(spark, scratch):
     out, ckpt = _paths(scratch, "tail", "ckpt")
     lines, _ = _run_waves(spark, scratch, lambda s: live.tail_logs(s, out, ckpt))
