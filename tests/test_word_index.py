@@ -45,6 +45,13 @@ def test_common_words_are_listed_block_by_block(spark, index, monkeypatch):
     assert [tuple(r) for r in index.terms().collect()] == [("a", "get", 95, 95, 1, 95)]
 
 
+def test_the_first_addition_shuffles_lines_once(spark, index):
+    lines = spark.createDataFrame(ONE, SCHEMA)
+    new = lines.join(index.files().select("source_file"), "source_file", "left_anti")
+    plan = word_index.word_lists(new)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Repartition") == 1
+
+
 def test_an_addition_broken_off_leaves_nothing(spark, index):
     rows = word_index.postings(spark.createDataFrame(ONE, SCHEMA)).select("*", F.lit("cut").alias("added"), F.lit(1).alias("bucket"))
     rows.drop("block").write.partitionBy("added", "bucket").parquet(f"{index.root}/postings")
