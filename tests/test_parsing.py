@@ -130,6 +130,13 @@ def test_lenient_int(spark, token, value):
     assert got == value
 
 
+def test_only_the_named_fields_are_parsed(spark):
+    lines = spark.createDataFrame([(1, '10.0.0.1 - - [03/Mar/2025:10:00:00 +0000] "GET /a HTTP/1.1" 200 5')], "id int, line string")
+    some = parse_access_log(lines, only=["host", "status"])
+    assert [r.asDict() for r in some.drop("line").collect()] == [{"id": 1, "host": "10.0.0.1", "status": 200}]
+    assert "gettimestamp" not in some._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_no_python_in_parse_plan(spark):
     lines = spark.createDataFrame([("x",)], "line string")
     plan = parse_access_log(lines)._jdf.queryExecution().executedPlan().toString()
