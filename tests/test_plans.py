@@ -58,6 +58,13 @@ def test_page_flows_parse_lines_once(spark, small):
     assert _scans(final, "log_lines") == 1
 
 
+def test_original_job_searches_the_lines_once(spark, small, monkeypatch):
+    read, audit = [], jobs.rankings.missing_size_by_status
+    monkeypatch.setattr(jobs.rankings, "missing_size_by_status", lambda rows, groups: read.append(_plan(rows)) or audit(rows, groups))
+    jobs.compat_file_report_job(spark, small)
+    assert "log_lines" not in read[0]
+
+
 def test_top_files_reads_only_the_line(spark, small):
     plan = _plan(jobs.top_files_job(spark, small))
     schemas = re.findall(r"FileScan parquet [^\n]*log_lines\.parquet[^\n]*ReadSchema: (struct<[^>]*>)", plan)
