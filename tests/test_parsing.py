@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from accesslens.functions import parsing
 from accesslens.operators.requests import parse_access_log
 from accesslens.plans import duckdb_sql
+from sample_logs import clf
 
 AT = "h1 - - [02/Jan/2024:03:04:05 -0400]"
 T = "02/Jan/2024:03:04:05 -0400"
@@ -130,6 +131,17 @@ def test_lenient_int(spark, token, value):
     assert got == value
 
 
+def test_the_host_alone_takes_one_extraction(spark):
+    # made-up lines; the last two hold the characters that mark and part the fields
+    good = clf("h1", 3, "/x", 200, 1)
+    texts = [good, f"  {good}", "junk line", "", None, good + " \x00", "\x01ok\x00" + good]
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "line_id long, line string")
+    alone = parse_access_log(lines, only=["host"])
+    assert sorted(alone.select("line_id", "host").collect()) == sorted(parse_access_log(lines).select("line_id", "host").collect())
+    plan = alone._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 1 and "regexp_replace(" not in plan
+
+
 def test_only_the_named_fields_are_parsed(spark):
     lines = spark.createDataFrame([(1, '10.0.0.1 - - [03/Mar/2025:10:00:00 +0000] "GET /a HTTP/1.1" 200 5')], "id int, line string")
     some = parse_access_log(lines, only=["host", "status"])
