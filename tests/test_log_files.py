@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import rankings
 from accesslens.plans.store import LogStore
+from accesslens.sources.text import read_log_lines
 from accesslens.streaming import live
 from sample_logs import SITE_FILES_SCHEMA, clf
 
@@ -73,6 +74,17 @@ def test_files_of_all_kinds_load_once(spark, scratch, upload):
     assert seen(store) == wanted
 
 
+def test_numbering_lines_does_not_shuffle_them(spark, upload):
+    root, put = upload
+    put("text", "a.log", "one", "two")
+    put("text", "b.log", "three")
+    lines = read_log_lines(spark, f"{root}/text/new files")
+    assert sorted((r["line_no"], r["line"]) for r in lines.collect()) == [(1, "one"), (1, "three"), (2, "two")]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+    assert "UrlCodec" in plan and "UrlCodec" not in plan.split("Aggregate")[-1]  # names are decoded once the lines are counted
+
+
 @pytest.mark.parametrize("table", ["requests", "loaded_files", "ranking_counts", "replaced_files", "finished_loads"])
 def test_a_load_broken_off_before_any_write_leaves_no_trace(spark, scratch, upload, monkeypatch, table):
     root, put = upload
