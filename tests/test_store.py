@@ -52,6 +52,16 @@ def test_loading_shuffles_no_lines_for_the_list_of_files(spark, scratch, monkeyp
     assert "strategy=broadcast" in plans[0]
 
 
+def test_pages_are_counted_as_paths_and_not_stored_again(spark, scratch):
+    lines, site_files = frames(spark)
+    store = _store(spark, scratch)
+    store.ingest(lines, site_files)
+    stored = {r["section"] for r in spark.read.parquet(f"{store.root}/ranking_counts").select("section").distinct().collect()}
+    assert stored == {rankings.FILES, rankings.HOSTS}
+    wanted = rankings.section_counts(site_requests(lines, site_files), ["tenant", "site"])
+    assert sorted(store.ranking_counts().collect()) == sorted(wanted.collect())
+
+
 def test_a_load_is_read_without_the_others(spark, scratch):
     lines, site_files = frames(spark)
     store = _store(spark, scratch)
