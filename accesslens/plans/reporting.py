@@ -52,7 +52,8 @@ def run_site_reports(store: LogStore, lines: DataFrame, site_files: DataFrame) -
     files found while loading.
     """
     unregistered = store.ingest(lines, site_files)
-    versions = data_versions(store.loaded_files())
+    # One row per site, kept because reports ask for it twice and it takes a read of every site's list of files.
+    versions = data_versions(store.loaded_files()).checkpoint(eager=True)
     store.save_reports(build_reports(store.ranking_counts(), versions))
     return unregistered
 
@@ -99,7 +100,8 @@ def replace_uploads(store: LogStore, lines: DataFrame, site_files: DataFrame) ->
     n_lines, n_parsed, replaced and report_refreshed.
     """
     store.ingest(lines, site_files, replace_changed=True)
-    files = store.loaded_files()
+    # One row per file, kept because the reports and the result ask for it several times.
+    files = store.loaded_files().checkpoint(eager=True)
     replaced = files.where(F.col("load_id") == store.latest_load)
     sites = replaced.select(*SITE).distinct()
     store.save_reports(build_reports(store.ranking_counts(), data_versions(files.join(sites, SITE, "left_semi"))))
