compat_clean_differences: search each line once for every original field

Symptom: Counting where the two grammars disagree took far more CPU time than reading and parsing the lines.
Evidence: Over 3.4 million lines (0.09 GB) it took 2,236 CPU seconds a GB, nearly all in one stage. Timed alone, the status and the path took most of it. Both repeated their search of the line, and cutting text into words ran again for each use.
Fix: Ask for each found text once, cut lines at quotes and brackets without the regex engine, take a time from the piece that holds it, and leave out the event time, which is not compared.
Effect: at 1 GB of input CPU 2994 -> 1300 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 128 -> 45 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 17569 -> 7355 s, shuffle 11.07 -> 11.07 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 111 -> 46 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 2887 -> 1382 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 109 -> 49 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -58,24 +58,18 @@ def compat_clean_differences(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     # Spread evenly first, as for the original field rules alone.
-    parsed = parse_access_log(lines.select("line").hint("rebalance"))
-    clean = {f: F.col(f) for f in FIELDS}
+    parsed = parse_access_log(lines.select("line").hint("rebalance"), only=FIELDS)
     compat = parsing.compat_fields(line)
-
-    def blank_to_null(c):
-        return F.when(c != "", c)
-
-    old = {
-        "host": blank_to_null(F.regexp_replace(compat["host"], r"\s$", "")),
-        "timestamp": blank_to_null(compat["timestamp"]),
-        "path": blank_to_null(compat["path"]),
-        "status": compat["status"],
-        "content_size": compat["content_size"].cast("bigint"),
+    texts = {
+        "host": F.rtrim(compat["host"], F.lit(" \t")),
+        "timestamp": compat["timestamp"],
+        "path": compat["path"],
     }
-    counts = parsed.agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        *[F.count(F.when(~old[f].eqNullSafe(clean[f]), 1)).alias(f) for f in FIELDS],
-    )
+    # No clean text is empty.  With '' for null on both sides, each search of the line runs once.
+    differ = {f: F.coalesce(text, F.lit("")) != F.coalesce(f, F.lit("")) for f, text in texts.items()}
+    differ["status"] = ~compat["status"].eqNullSafe(F.col("status"))
+    differ["content_size"] = ~compat["content_size"].cast("bigint").eqNullSafe(F.col("content_size"))
+    counts = parsed.agg(F.count(F.lit(1)).alias("n_lines"), *[F.count_if(differ[f]).alias(f) for f in FIELDS])
     stacked = ", ".join(f"'{f}', `{f}`" for f in FIELDS)
     return counts.select(
         F.expr(f"stack({len(FIELDS)}, {stacked})").alias("field", "n_differ"), "n_lines"

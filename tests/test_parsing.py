@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from accesslens.functions import parsing
+from accesslens.operators.quality import compat_clean_differences
 from accesslens.operators.requests import parse_access_log
 from accesslens.plans import duckdb_sql
 from sample_logs import clf
@@ -105,6 +107,22 @@ def test_compat_fields(parsed, i):
     assert [row[f] for f in FIELDS] == CASES[i][1]
 
 
+def test_differences_between_the_grammars_search_each_line_once(spark):
+    # made-up lines: those above, one that comes twice, an empty one and one without text
+    texts = [case[0] for case in CASES] + [CASES[0][0], "", None]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    counted = compat_clean_differences(lines)
+    pairs = [(old, new) for _, old, new in CASES] + [(CASES[0][1], CASES[0][2])] + 2 * [([None] * 5, [None] * 5)]
+    expected = {}
+    for i, field in enumerate(FIELDS):
+        old = [(o[i][:-1] if i == 0 and o[i] else o[i]) for o, _ in pairs]
+        expected[field] = sum((o if o != "" else None) != n[i] for o, (_, n) in zip(old, pairs))
+    assert {r["field"]: (r["n_differ"], r["n_lines"]) for r in counted.collect()} == {f: (n, len(texts)) for f, n in expected.items()}
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Contains\(line#\d+, HTTP\)", plan)) == 1
+    assert "gettimestamp" not in plan.lower()
+
+
 def test_event_time(parsed):
     clean = parsed[0]
     assert clean[0]["event_time"] == UTC_T
